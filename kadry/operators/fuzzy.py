@@ -38,11 +38,30 @@ def deletion_variants(c: Column, k: int) -> Column:
     return variants
 
 
-def candidate_pairs(left: DataFrame, right: DataFrame, key_l: str, key_r: str, k: int, block: list[str] | None = None) -> DataFrame:
+def candidate_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    key_l: str,
+    key_r: str,
+    k: int,
+    block: list[str] | None = None,
+    id_l: str | None = None,
+    id_r: str | None = None,
+) -> DataFrame:
     """Rows of ``left`` and ``right`` whose keys may be within distance ``k``
-    (sharing a deletion variant and the ``block`` columns), each pair once."""
+    (sharing a deletion variant and the ``block`` columns), each pair once.
+
+    Variants are joined as 64-bit hashes and only the row ids (``id_l``,
+    ``id_r``, or the keys themselves) travel through that join; the full rows
+    are attached to the few candidate pairs afterwards.  A hash collision only
+    adds a candidate, which the caller's exact distance check removes."""
     block = block or []
-    lv = left.withColumn("_variant", F.explode(deletion_variants(F.col(key_l), k)))
-    rv = right.withColumn("_variant", F.explode(deletion_variants(F.col(key_r), k)))
-    pairs = lv.join(rv, [*block, "_variant"]).drop("_variant")
-    return pairs.dropDuplicates()
+    id_l = id_l or key_l
+    id_r = id_r or key_r
+
+    def variants(df: DataFrame, key: str, ident: str) -> DataFrame:
+        v = df.select(*block, ident, F.explode(deletion_variants(F.col(key), k)).alias("_variant"))
+        return v.select(*block, ident, F.xxhash64("_variant").alias("_h"))
+
+    ids = variants(left, key_l, id_l).join(variants(right, key_r, id_r), [*block, "_h"]).select(*block, id_l, id_r).distinct()
+    return ids.join(left, [*block, id_l]).join(right, [*block, id_r])

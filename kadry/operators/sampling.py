@@ -15,13 +15,22 @@ from kadry.operators.joins import broadcast_if_small
 from kadry.operators.keys import assign_dense_ids
 
 
+# Largest dictionary numbered in a single ordered window; larger ones use
+# range partitions and offsets.
+SMALL_DICTIONARY_ROWS = 100_000
+
+
 def numbered(dictionary: DataFrame, order: str = "Id", index_col: str = "_ix") -> tuple[DataFrame, int]:
     """The dictionary numbered 0..n-1 in ``order`` (stored ids may have gaps),
     hinted for broadcast when small, and its size."""
     n = dictionary.count()
     if n == 0:
         return dictionary.withColumn(index_col, F.lit(None).cast("long")), 0
-    indexed = assign_dense_ids(dictionary, [order], start=0, id_col=index_col, partitions=max(1, min(64, n // 100_000 + 1)))
+    if n <= SMALL_DICTIONARY_ROWS:
+        # The row count is proven small, so one ordered window is cheap.
+        indexed = dictionary.withColumn(index_col, F.row_number().over(Window.orderBy(order)) - 1)
+        return F.broadcast(indexed), n
+    indexed = assign_dense_ids(dictionary, [order], start=0, id_col=index_col)
     return broadcast_if_small(indexed), n
 
 

@@ -44,7 +44,7 @@ def build_suggest_name_corrections(staff: DataFrame, forms: DataFrame, max_dista
     missing = values.join(known, ["column_name", "value"], "left_anti")
     counted = missing.groupBy("column_name", "value").agg(F.count_distinct("Id").alias("staff"))
     counted = counted.withColumn("_vl", F.lower("value"))
-    pairs = candidate_pairs(counted, cands, "_vl", "_cl", max_distance, block=["column_name"])
+    pairs = candidate_pairs(counted, cands, "_vl", "_cl", max_distance, block=["column_name"], id_l="value", id_r="suggestion")
     pairs = pairs.withColumn("distance", F.levenshtein("_vl", "_cl", max_distance))
     pairs = pairs.where((F.col("distance") >= 0) & (F.col("distance") <= max_distance))
     best = pairs.groupBy("column_name", "value", "staff").agg(
@@ -75,7 +75,8 @@ def build_fuzzy_duplicate_staff(staff: DataFrame) -> DataFrame:
     keyed = full_name_key(distinct_staff(staff)).where(F.col("birthDate").isNotNull())
     a = keyed.select(F.col("Id").alias("id_a"), "birthDate", F.col("key").alias("key_a"))
     b = keyed.select(F.col("Id").alias("id_b"), "birthDate", F.col("key").alias("key_b"))
-    pairs = candidate_pairs(a, b, "key_a", "key_b", 1, block=["birthDate"]).where(F.col("id_a") < F.col("id_b"))
+    pairs = candidate_pairs(a, b, "key_a", "key_b", 1, block=["birthDate"], id_l="id_a", id_r="id_b")
+    pairs = pairs.where(F.col("id_a") < F.col("id_b"))
     pairs = pairs.withColumn("distance", F.levenshtein("key_a", "key_b", 1))
     return pairs.where((F.col("distance") >= 0) & (F.col("distance") <= 1)).select(
         "id_a", "id_b", "birthDate", F.col("distance").cast("int")

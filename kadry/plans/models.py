@@ -27,7 +27,7 @@ from kadry.functions.text import clean_part, fold_key
 from kadry.operators.joins import broadcast_if_small
 from kadry.plans.audits import NAME_PARTS
 from kadry.plans.dictionaries import candidate_surnames
-from kadry.session import work_folder
+from kadry.session import cut_lineage, work_folder
 from kadry.sources.tables import distinct_staff, read_table
 
 HOLDOUT = 0.1
@@ -40,24 +40,25 @@ def _write_metrics(spark: SparkSession, folder: str, metrics: dict) -> None:
 # ---------------------------------------------------------------- gender
 
 
-def name_features(staff: DataFrame) -> DataFrame:
-    """(Id, feature): folded endings and whole values of the name parts."""
+def name_features(staff: DataFrame, keep: tuple[str, ...] = ("Id",)) -> DataFrame:
+    """(keep..., feature): folded endings and whole values of the name parts."""
     feats = []
     for c in NAME_PARTS:
         v = fold_key(clean_part(c))
         feats.append(F.concat(F.lit(f"{c}="), v))
         for k in (1, 2, 3):
             feats.append(F.when(F.char_length(v) >= k, F.concat(F.lit(f"{c}-{k}:"), F.substring(v, -k, k))))
-    return staff.select("Id", F.explode(F.array(*feats)).alias("feature")).where(F.col("feature").isNotNull())
+    return staff.select(*keep, F.explode(F.array(*feats)).alias("feature")).where(F.col("feature").isNotNull())
 
 
 def train_gender_model(labelled: DataFrame, alpha: float = 1.0) -> tuple[DataFrame, float]:
     """Log-likelihood ratio log P(f|M)/P(f|W) per feature, and the prior ratio."""
     totals = {r.gender: r.n for r in labelled.groupBy("gender").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_m, n_w = totals.get("M", 0), totals.get("W", 0)
-    counts = name_features(labelled).join(labelled.select("Id", "gender"), "Id").groupBy("feature").agg(
+    counts = name_features(labelled, ("gender",)).groupBy("feature").agg(
         F.count(F.when(F.col("gender") == "M", 1)).alias("m"), F.count(F.when(F.col("gender") == "W", 1)).alias("w")
     )
+    counts = cut_lineage(counts)
     vocab = max(counts.count(), 1)
     llr = F.log((F.col("m") + alpha) / F.lit(n_m + alpha * vocab)) - F.log((F.col("w") + alpha) / F.lit(n_w + alpha * vocab))
     model = counts.select("feature", llr.alias("llr"))
@@ -74,6 +75,7 @@ def predict_gender(rows: DataFrame, model: DataFrame, prior: float) -> DataFrame
 
 def build_infer_missing_gender(staff: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFrame, float]:
     """(predictions for staff without a valid gender, held-out accuracy)."""
+    staff = cut_lineage(staff)
     labelled = staff.where(F.col("gender").isin("M", "W"))
     held = keep_with_probability(draw(seed, "holdout", "Id"), HOLDOUT)
     train, test = labelled.where(~held), labelled.where(held)
