@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kadry.session import cut_lineage
+
 
 def deletion_variants(c: Column, k: int) -> Column:
     """The distinct strings made from ``c`` by deleting up to ``k`` characters."""
@@ -65,3 +67,20 @@ def candidate_pairs(
 
     ids = variants(left, key_l, id_l).join(variants(right, key_r, id_r), [*block, "_h"]).select(*block, id_l, id_r).distinct()
     return ids.join(left, [*block, id_l]).join(right, [*block, id_r])
+
+
+def self_candidate_pairs(rows: DataFrame, key: str, ident: str, k: int, block: list[str]) -> DataFrame:
+    """(block..., id_a, id_b) with id_a < id_b: pairs of ``rows`` whose keys
+    share a deletion variant within the same ``block``.
+
+    The variant table is computed once, hash-partitioned on (block, variant
+    hash) and written; the self-join then reads it on both sides without
+    another shuffle."""
+    v = rows.select(*block, ident, F.explode(deletion_variants(F.col(key), k)).alias("_variant"))
+    v = v.select(*block, ident, F.xxhash64("_variant").alias("_h")).repartition(*block, "_h")
+    v = cut_lineage(v)
+    a = v.select(*block, "_h", F.col(ident).alias("id_a"))
+    b = v.select(*block, "_h", F.col(ident).alias("id_b"))
+    # Both sides are already partitioned on the join keys: a merge join
+    # reads them in place, whatever size the planner estimates for them.
+    return a.join(b.hint("merge"), [*block, "_h"]).where(F.col("id_a") < F.col("id_b")).select(*block, "id_a", "id_b").distinct()

@@ -94,7 +94,8 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chief_status(departments: DataFrame, staff: DataFrame) -> DataFrame:
     """Departments with their chief's status: missing, unknown, outsider or ok."""
-    chiefs = staff.select(F.col("Id").alias("_chief_ref"), F.col("departmentId").alias("_chief_dept"))
+    chief_ids = departments.where(F.col("chiefId").isNotNull()).select(F.col("chiefId").alias("Id"))
+    chiefs = staff.join(chief_ids, "Id", "left_semi").select(F.col("Id").alias("_chief_ref"), F.col("departmentId").alias("_chief_dept"))
     d = departments.join(chiefs, departments["chiefId"] == chiefs["_chief_ref"], "left")
     status = (
         F.when(F.col("chiefId").isNull(), "missing")

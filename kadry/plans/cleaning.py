@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kadry.functions.text import clean_name, clean_part
-from kadry.operators.fuzzy import candidate_pairs
+from kadry.operators.fuzzy import candidate_pairs, self_candidate_pairs
 from kadry.plans.audits import NAME_PARTS, dictionary_forms
 from kadry.session import work_folder
 from kadry.sources.sinks import write_table
@@ -73,11 +73,10 @@ def full_name_key(staff: DataFrame) -> DataFrame:
 
 def build_fuzzy_duplicate_staff(staff: DataFrame) -> DataFrame:
     keyed = full_name_key(distinct_staff(staff)).where(F.col("birthDate").isNotNull())
-    a = keyed.select(F.col("Id").alias("id_a"), "birthDate", F.col("key").alias("key_a"))
-    b = keyed.select(F.col("Id").alias("id_b"), "birthDate", F.col("key").alias("key_b"))
-    pairs = candidate_pairs(a, b, "key_a", "key_b", 1, block=["birthDate"], id_l="id_a", id_r="id_b")
-    pairs = pairs.where(F.col("id_a") < F.col("id_b"))
-    pairs = pairs.withColumn("distance", F.levenshtein("key_a", "key_b", 1))
+    pairs = self_candidate_pairs(keyed, "key", "Id", 1, ["birthDate"])
+    a = keyed.select(F.col("Id").alias("id_a"), F.col("key").alias("key_a"))
+    b = keyed.select(F.col("Id").alias("id_b"), F.col("key").alias("key_b"))
+    pairs = pairs.join(a, "id_a").join(b, "id_b").withColumn("distance", F.levenshtein("key_a", "key_b", 1))
     return pairs.where((F.col("distance") >= 0) & (F.col("distance") <= 1)).select(
         "id_a", "id_b", "birthDate", F.col("distance").cast("int")
     )

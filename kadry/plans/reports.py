@@ -27,9 +27,18 @@ from kadry.sources.tables import distinct_staff, read_table
 REPORT_COLUMNS = ("Id", "surname", "name", "patro", "age", "department", "Chief")
 
 
+def chief_rows(staff: DataFrame, departments: DataFrame) -> DataFrame:
+    """The staff rows that some department names as its chief.
+
+    A semi-join against the departments' chief ids (the small side) keeps
+    only those rows, so the chief lookup never shuffles the whole staff table."""
+    chief_ids = departments.where(F.col("chiefId").isNotNull()).select(F.col("chiefId").alias("Id"))
+    return staff.join(chief_ids, "Id", "left_semi")
+
+
 def departments_with_chief(departments: DataFrame, staff: DataFrame) -> DataFrame:
     """Departments with the surname of the staff row whose Id is their chiefId."""
-    chiefs = staff.select(F.col("Id").alias("_chief_ref"), F.col("surname").alias("Chief"))
+    chiefs = chief_rows(staff, departments).select(F.col("Id").alias("_chief_ref"), F.col("surname").alias("Chief"))
     return departments.join(chiefs, departments["chiefId"] == chiefs["_chief_ref"], "left").select(
         F.col("Id").alias("_dept_id"),
         F.col("departmentName").alias("department"),
@@ -103,7 +112,7 @@ def build_department_chiefs(staff: DataFrame, departments: DataFrame, as_of=DEFA
         .groupBy(F.col("departmentId").alias("_hc_dept"))
         .agg(F.count(F.lit(1)).alias("staff"))
     )
-    chiefs = staff.select(
+    chiefs = chief_rows(staff, departments).select(
         F.col("Id").alias("_chief_ref"),
         F.col("surname").alias("chief_surname"),
         initial("name").alias("chief_name"),

@@ -3,8 +3,11 @@
 ``read_table(spark, data_dir, name)`` reads ``<data_dir>/<name>.parquet`` with
 the table's declared schema, so Catalyst prunes columns and pushes filters
 into the scan.  ``distinct_staff`` collapses the exact copies a staff export
-may hold: rows equal in ``Id`` are equal in every column, so one row per
-``Id`` is kept (a partial aggregation before the shuffle on ``Id``).
+may hold: rows equal in ``Id`` are equal in every column, so removing
+duplicate rows keeps one row per ``Id``.  Grouping on all columns is a hash
+aggregation (no per-column ``first`` buffers, which would force a sort-based
+aggregation on text columns), and filters on any column are pushed below it
+into the scan.
 """
 
 from __future__ import annotations
@@ -33,9 +36,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def distinct_staff(staff: DataFrame) -> DataFrame:
     """One row per employee ``Id`` (copies of a row are identical)."""
-    return staff.dropDuplicates(["Id"])
+    return staff.distinct()
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """One row per ``change_id`` (redelivered copies are identical)."""
-    return changes.dropDuplicates(["change_id"])
+    return changes.distinct()
