@@ -4,10 +4,12 @@
 the table's declared schema, so Catalyst prunes columns and pushes filters
 into the scan.  ``distinct_staff`` collapses the exact copies a staff export
 may hold: rows equal in ``Id`` are equal in every column, so removing
-duplicate rows keeps one row per ``Id``.  Grouping on all columns is a hash
-aggregation (no per-column ``first`` buffers, which would force a sort-based
-aggregation on text columns), and filters on any column are pushed below it
-into the scan.
+duplicate rows keeps one row per ``Id``.  The rows are hash-partitioned on
+``Id`` and duplicates removed inside each partition: one shuffle, a hash
+aggregation over all columns (no per-column ``first`` buffers, which would
+force a sort-based aggregation on text columns), and a result already
+partitioned for the joins and groupings on ``Id`` that follow.  Filters on
+any column are pushed below it into the scan.
 """
 
 from __future__ import annotations
@@ -36,9 +38,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def distinct_staff(staff: DataFrame) -> DataFrame:
     """One row per employee ``Id`` (copies of a row are identical)."""
-    return staff.distinct()
+    return staff.repartition("Id").distinct()
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
-    """One row per ``change_id`` (redelivered copies are identical)."""
-    return changes.distinct()
+    """One row per ``change_id`` (redelivered copies are identical, so they
+    share an ``Id``); partitioned on ``Id`` for the per-employee work that
+    follows."""
+    return changes.repartition("Id").distinct()
