@@ -233,8 +233,7 @@ def dictionary_forms(surnames: DataFrame, man_names: DataFrame, woman_names: Dat
 
 
 def _read_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    forms = dictionary_forms(*(read_table(spark, data_dir, t) for t in ("surnames", "man_names", "woman_names")))
-    return broadcast_if_small(forms)
+    return dictionary_forms(*(read_table(spark, data_dir, t) for t in ("surnames", "man_names", "woman_names")))
 
 
 def staff_name_values(staff: DataFrame) -> DataFrame:
@@ -250,7 +249,7 @@ def build_gender_name_mismatch(staff: DataFrame, forms: DataFrame) -> DataFrame:
         F.max((F.col("gender") == "W").cast("int")).alias("_in_w"),
     ).withColumnRenamed("value", "trimmed")
     values = staff_name_values(staff).where(F.col("value").isNotNull())
-    v = values.join(F.broadcast(flags), ["column_name", "trimmed"], "inner")
+    v = values.join(broadcast_if_small(flags), ["column_name", "trimmed"], "inner")
     own = F.when(F.col("gender") == "M", F.col("_in_m")).otherwise(F.col("_in_w"))
     other = F.when(F.col("gender") == "M", F.col("_in_w")).otherwise(F.col("_in_m"))
     return v.where((other == 1) & (own == 0)).select("Id", "gender", "column_name", "value")
@@ -265,7 +264,7 @@ def gender_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dictionary_coverage(staff: DataFrame, forms: DataFrame) -> DataFrame:
     values = staff_name_values(staff).where(F.col("value").isNotNull())
-    own = forms.select("column_name", "gender", F.col("value").alias("trimmed"), F.lit(1).alias("_found"))
+    own = broadcast_if_small(forms.select("column_name", "gender", F.col("value").alias("trimmed"), F.lit(1).alias("_found")))
     v = values.join(own, ["column_name", "gender", "trimmed"], "left")
     counts = v.groupBy("column_name", "gender").agg(
         F.count(F.lit(1)).alias("with_value"), F.count("_found").alias("found")

@@ -30,6 +30,7 @@ from kadry.sources.sinks import write_table
 from kadry.sources.tables import distinct_changes, distinct_staff, read_table
 
 DEFAULT_AS_OF_TIME = "2019-02-01 00:00:00"
+MAX_CHUNKS = 1 << 18
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -189,7 +190,8 @@ def build_late_changes(changes: DataFrame, threshold_seconds: float = 60.0, rows
     lo, hi, n = stats
     if n == 0:
         return rows.select("change_id", "changed_at", "Id", "op", F.lit(None).cast("double").alias("lag_seconds")).limit(0)
-    chunks = max(1, -(-n // rows_per_chunk))
+    # At most MAX_CHUNKS ranges, so the broadcast prefix table stays small.
+    chunks = min(MAX_CHUNKS, max(1, -(-n // rows_per_chunk)))
     width = max(1, -(-(hi - lo + 1) // chunks))
     rows = rows.withColumn("_chunk", F.floor((F.col("change_id") - F.lit(lo)) / F.lit(width)).cast("long"))
     in_chunk = Window.partitionBy("_chunk").orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)

@@ -19,6 +19,7 @@ from kadry import DEFAULT_AS_OF, DEFAULT_SEED
 from kadry.functions.dates import as_date
 from kadry.functions.draws import birth_date_draw, choice, draw, keep_with_probability
 from kadry.plans.audits import dictionary_forms
+from kadry.operators.joins import broadcast_if_small
 from kadry.operators.sampling import lookup, numbered, pick_per_group, sample_per_group
 from kadry.schemas import STAFF_COLUMNS
 from kadry.session import work_folder
@@ -179,9 +180,8 @@ def build_verify_generated_staff(staff, surnames, man_names, woman_names, depart
         parts.append((col, f))
     checked = rows
     for col, f in parts:
-        checked = checked.join(
-            F.broadcast(f), (checked["gender"] == f["_fg"]) & (checked[col] == f["_fv"]), "left"
-        ).drop("_fg", "_fv")
+        f = broadcast_if_small(f)
+        checked = checked.join(f, (checked["gender"] == f["_fg"]) & (checked[col] == f["_fv"]), "left").drop("_fg", "_fv")
     dept_ids = departments.select(F.col("Id").alias("_dept"), F.lit(True).alias("_known_dept"))
     checked = checked.join(dept_ids, checked["departmentId"] == dept_ids["_dept"], "left")
     born_ok = F.col("birthDate").between(F.date_sub(a, MIN_AGE_DAYS + AGE_SPAN_DAYS - 1), F.date_sub(a, MIN_AGE_DAYS))
