@@ -24,6 +24,7 @@ from kadry.operators.changes import (
     valid_changes,
     winner_struct,
 )
+from kadry.operators.sequences import keyed_sequence
 from kadry.schemas import STAFF_COLUMNS
 from kadry.session import work_folder
 from kadry.sources.sinks import write_table
@@ -214,18 +215,17 @@ def late_changes(spark: SparkSession, data_dir: str, threshold_seconds: float =
 
 def build_department_transfers(staff: DataFrame, changes: DataFrame) -> DataFrame:
     valid = valid_changes(changes).select("Id", "change_id", "changed_at", "op", "departmentId")
+    # The department an employee is in after each change (none after a delete).
+    v = valid.withColumn("_after", F.when(F.col("op") != "delete", F.col("departmentId")))
+    seq = keyed_sequence(v, "Id", ["changed_at", "change_id"], lag_cols=["_after"])
+    updates = seq.where(F.col("op") == "update")
     base = staff.select("Id", F.col("departmentId").alias("_base_dept"))
-    v = valid.join(base, "Id", "left")
-    by_id = Window.partitionBy("Id").orderBy("changed_at", "change_id")
-    after = F.when(F.col("op") != "delete", F.col("departmentId"))
-    v = v.withColumn("_after", after).withColumn("_first", F.lag("change_id").over(by_id).isNull())
-    before = F.when(F.col("_first"), F.col("_base_dept")).otherwise(F.lag("_after").over(by_id))
-    v = v.withColumn("_before", before)
-    moves = v.where(
-        (F.col("op") == "update")
-        & F.col("_before").isNotNull()
-        & F.col("departmentId").isNotNull()
-        & (F.col("_before") != F.col("departmentId"))
+    firsts = updates.where("_first").join(base, "Id", "left").select(
+        "changed_at", "departmentId", F.col("_base_dept").alias("_before")
+    )
+    later = updates.where(~F.col("_first")).select("changed_at", "departmentId", F.col("prev__after").alias("_before"))
+    moves = firsts.unionByName(later).where(
+        F.col("_before").isNotNull() & F.col("departmentId").isNotNull() & (F.col("_before") != F.col("departmentId"))
     )
     return moves.groupBy(
         month_start("changed_at").alias("month"),
@@ -242,7 +242,6 @@ def department_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_staff_history(staff: DataFrame, changes: DataFrame) -> DataFrame:
     valid = valid_changes(changes)
-    by_id = Window.partitionBy("Id").orderBy("changed_at", "change_id")
     known = valid.groupBy("Id").agg(
         F.max(F.col("op") == "insert").alias("_ins"), F.min("changed_at").alias("_first_change")
     )
@@ -250,18 +249,15 @@ def build_staff_history(staff: DataFrame, changes: DataFrame) -> DataFrame:
     keep = base.select("Id", "_in_base").join(known, "Id", "full")
     keep = keep.where(F.coalesce("_in_base", F.lit(False)) | F.coalesce("_ins", F.lit(False)))
 
-    v = valid.join(keep.select("Id", "_in_base"), "Id", "left_semi")
-    v = v.withColumn("_next", F.lead("changed_at").over(by_id))
-    v = v.withColumn(
-        "_opens", F.sum(F.when(F.col("op") != "delete", 1).otherwise(0)).over(
-            by_id.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-    )
-    versions = v.where(F.col("op") != "delete").select(
+    v = valid.join(keep.select("Id"), "Id", "left_semi").withColumn("_open", (F.col("op") != "delete").cast("int"))
+    # Each change's successor closes the version it opened; opens are counted
+    # per employee.  Both are computed without sorting one employee in one task.
+    seq = keyed_sequence(v, "Id", ["changed_at", "change_id"], lead_cols=["changed_at"], count_col="_open")
+    versions = seq.where(F.col("op") != "delete").select(
         *STAFF_COLUMNS,
-        F.col("_opens").cast("int").alias("version"),
+        F.col("running__open").cast("int").alias("version"),
         F.col("changed_at").alias("valid_from"),
-        F.col("_next").alias("valid_to"),
+        F.col("next_changed_at").alias("valid_to"),
         "change_id",
     )
     first_change = known.select("Id", "_first_change")
