@@ -120,11 +120,11 @@ def build_validate_company(staff_rows: DataFrame, departments: DataFrame) -> Dat
     def violation(table: str, row_id, rule) -> list:
         return [F.lit(table).alias("table_name"), row_id.alias("row_id"), rule.alias("rule")]
 
-    repeated = (
-        staff_rows.groupBy("Id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        .select(*violation("personnels", F.col("Id"), F.lit("repeated_row")))
-    )
-    staff = distinct_staff(staff_rows)
+    # One pass collapses copies and counts them (copies are equal in every column).
+    # Both uses read one shuffle: Spark reuses the identical exchange.
+    per_row = staff_rows.repartition("Id").groupBy(*staff_rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = per_row.where(F.col("_n") > 1).select(*violation("personnels", F.col("Id"), F.lit("repeated_row")))
+    staff = per_row.drop("_n")
     too_long = F.greatest(*[(F.char_length(c) > n).cast("int") for c, n in STAFF_TEXT_LIMITS]) == 1
     rules = F.array(
         F.when(F.col("birthDate").isNull(), F.lit("missing_birth_date")),

@@ -27,7 +27,7 @@ from kadry.schemas import STAFF_CHANGES, STAFF_COLUMNS, TABLE_SCHEMAS
 from kadry.session import work_folder
 from kadry.sources.tables import distinct_staff, read_table
 from kadry.sources.wordlists import name_tokens
-from kadry.streaming.batchlog import read_batches, write_batch
+from kadry.streaming.batchlog import committed, read_batches, write_batch
 
 SUMMARY_SCHEMA = (
     "Id bigint, winner struct<changed_at:timestamp_ntz, change_id:bigint, op:string, birthDate:date, gender:string, "
@@ -58,20 +58,31 @@ class StaffChangeStream:
     ``folder`` holds the checkpoint and the batch logs; reusing the same
     folder continues a stopped run.  ``base`` is the starting staff table."""
 
-    def __init__(self, base: DataFrame, departments: DataFrame, folder: str):
+    def __init__(self, base: DataFrame, departments: DataFrame, folder: str, compact_every: int = 20):
         self.spark = base.sparkSession
         self.base = distinct_staff(base)
         self.departments = departments
         self.folder = folder.rstrip("/")
+        self.compact_every = compact_every
 
     # -- state
     def summaries(self) -> DataFrame:
         return read_batches(self.spark, f"{self.folder}/summaries", SUMMARY_SCHEMA)
 
     def state(self, before_batch: int | None = None, only_ids: DataFrame | None = None) -> DataFrame:
+        """Merged per-Id state of all batches before ``before_batch``: the
+        latest compaction below that bound plus the batches after it (batch
+        ids are partition values, so older batch folders are not read)."""
+        compactions = f"{self.folder}/compacted"
+        done = [r["batch_id"] for r in committed(self.spark, compactions).collect()]
+        done = [b for b in done if before_batch is None or b < before_batch]
         s = self.summaries()
         if before_batch is not None:
             s = s.where(F.col("batch_id") < before_batch)
+        if done:
+            upto = max(done)
+            compacted = read_batches(self.spark, compactions, SUMMARY_SCHEMA).where(F.col("batch_id") == upto)
+            s = s.where(F.col("batch_id") > upto).unionByName(compacted)
         if only_ids is not None:
             s = s.join(only_ids, "Id", "left_semi")
         return s.groupBy("Id").agg(F.max("winner").alias("winner"), F.max("inserted").alias("inserted"))
@@ -108,6 +119,9 @@ class StaffChangeStream:
         )
         placed = after.where("present").select("Id", F.col("dept").alias("departmentId"))
         write_batch(chief_status(chiefs, placed), f"{self.folder}/chief_updates", batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            merged = self.state(before_batch=batch_id + 1).withColumn("changes", F.lit(None).cast("long"))
+            write_batch(merged, f"{self.folder}/compacted", batch_id)
 
     def run(self, changes: DataFrame) -> None:
         run_stream(changes, self.handle, f"{self.folder}/checkpoint")

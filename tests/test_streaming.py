@@ -54,14 +54,14 @@ def test_restart_midway_neither_loses_nor_repeats(spark, sf001):
     base = read_table(spark, sf001, "personnels")
     depts = read_table(spark, sf001, "departments")
     folder = work_folder(spark, "test_restart_state")
-    job = streams.StaffChangeStream(base, depts, folder)
+    job = streams.StaffChangeStream(base, depts, folder, compact_every=2)
     src = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
     job.run(src)
     # A replayed batch (same id) is written again; readers keep one attempt.
     job.handle(parts[1], 1)
     for i, p in enumerate(parts[2:], start=2):
         p.write.parquet(f"{landing}/part={i}")
-    job2 = streams.StaffChangeStream(base, depts, folder)
+    job2 = streams.StaffChangeStream(base, depts, folder, compact_every=2)
     job2.run(spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*"))
     want = changes.build_staff_as_of(base.dropDuplicates(["Id"]), feed)
     got = job2.table()
