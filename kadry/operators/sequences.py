@@ -19,6 +19,23 @@ from pyspark.sql import functions as F
 from kadry.session import cut_lineage
 
 
+# A key is split over several tasks only when it holds more rows than this
+# and more than two partitions' share; otherwise one window per key is used.
+HOT_KEY_MIN_ROWS = 1_000_000
+
+
+def _per_key_windows(df, key, order, lag_cols, lead_cols, count_col) -> DataFrame:
+    """The same columns with plain per-key windows (no key is hot)."""
+    w = Window.partitionBy(key).orderBy(*order)
+    cols = [(F.row_number().over(w) == 1).alias("_first")]
+    cols += [F.lag(c).over(w).alias(f"prev_{c}") for c in lag_cols]
+    cols += [F.lead(c).over(w).alias(f"next_{c}") for c in lead_cols]
+    if count_col:
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cols.append(F.sum(count_col).over(upto).cast("long").alias(f"running_{count_col}"))
+    return df.select("*", *cols)
+
+
 def keyed_sequence(
     df: DataFrame,
     key: str,
@@ -27,14 +44,23 @@ def keyed_sequence(
     lead_cols: list[str] = (),
     count_col: str | None = None,
     partitions: int | None = None,
+    hot_key_min_rows: int | None = None,
 ) -> DataFrame:
     """``df`` with ``prev_<c>`` for ``lag_cols`` and ``next_<c>`` for
     ``lead_cols`` (NULL at the key's first/last row), ``_first`` (the key's
     first row) and, when ``count_col`` (an int 0/1 column) is given,
     ``running_<count_col>``: its sum over the key's rows up to this one.
-    ``order`` must order the rows of a key totally; ``key`` is never NULL."""
+    ``order`` must order the rows of a key totally; ``key`` is never NULL.
+
+    The key sizes are measured first; only when some key is too large for
+    one task is the range-partitioned path taken."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_c")).agg(F.sum("_c"), F.max("_c")).first()
+    total, largest = sizes[0] or 0, sizes[1] or 0
+    floor = HOT_KEY_MIN_ROWS if hot_key_min_rows is None else hot_key_min_rows
+    if largest <= max(floor, 2 * total // n):
+        return _per_key_windows(df, key, order, lag_cols, lead_cols, count_col)
     t = cut_lineage(df.repartitionByRange(n, key, *order).withColumn("_pid", F.spark_partition_id()))
     types = {f.name: f.dataType.simpleString() for f in t.schema.fields}
     edge_cols = list(dict.fromkeys([key, *order, *lag_cols, *lead_cols]))
