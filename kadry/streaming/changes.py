@@ -44,12 +44,18 @@ def stream_source(spark: SparkSession, data_dir: str, name: str, max_files: int
     return reader.parquet(f"{data_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet")
 
 
-def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Process everything available now, batch by batch, then stop."""
-    query = (
-        stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+def run_stream(stream: DataFrame, handler, checkpoint: str, every: str | None = None):
+    """Run ``handler`` on each micro-batch.
+
+    By default everything available now is processed and the call returns
+    when done; with ``every`` (for example ``"1 minute"``) the query keeps
+    running on that schedule and is returned to the caller."""
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
 class StaffChangeStream:
@@ -123,8 +129,9 @@ class StaffChangeStream:
             merged = self.state(before_batch=batch_id + 1).withColumn("changes", F.lit(None).cast("long"))
             write_batch(merged, f"{self.folder}/compacted", batch_id)
 
-    def run(self, changes: DataFrame) -> None:
-        run_stream(changes, self.handle, f"{self.folder}/checkpoint")
+    def run(self, changes: DataFrame, every: str | None = None):
+        """Process the change stream (see ``run_stream`` for ``every``)."""
+        return run_stream(changes, self.handle, f"{self.folder}/checkpoint", every)
 
     # -- live views
     def headcount(self) -> DataFrame:
