@@ -17,3 +17,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def update_from_join(target: DataFrame, source: DataFrame, key: str, assignments: dict[str, str]) -> DataFrame:
+    """``UPDATE target JOIN source ON key SET target.col = source.col``.
+
+    A matched target row changes once however many source rows match it
+    (the source is reduced to one row per key, the one with the smallest
+    values); unmatched rows keep their values.  Returns a new DataFrame."""
+    cols = list(assignments.values())
+    one = source.groupBy(key).agg(F.min(F.struct(*cols)).alias("_src"))
+    joined = target.join(one, key, "left")
+    out = [
+        F.when(F.col("_src").isNotNull(), F.col(f"_src.{assignments[c]}")).otherwise(F.col(c)).alias(c)
+        if c in assignments
+        else F.col(c)
+        for c in target.columns
+    ]
+    return joined.select(*out)

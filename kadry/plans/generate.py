@@ -19,7 +19,7 @@ from kadry import DEFAULT_AS_OF, DEFAULT_SEED
 from kadry.functions.dates import as_date
 from kadry.functions.draws import birth_date_draw, choice, draw, keep_with_probability
 from kadry.plans.audits import dictionary_forms
-from kadry.operators.joins import broadcast_if_small
+from kadry.operators.joins import broadcast_if_small, update_from_join
 from kadry.operators.sampling import lookup, numbered, pick_per_group, sample_per_group
 from kadry.schemas import STAFF_COLUMNS
 from kadry.session import work_folder
@@ -128,10 +128,8 @@ def department_members(staff: DataFrame, departments: DataFrame) -> DataFrame:
 
 def build_appoint_chiefs(departments: DataFrame, staff: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     picks = pick_per_group(department_members(staff, departments), "departmentId", "Id", seed)
-    picks = picks.select(F.col("departmentId").alias("_dept"), F.col("Id").alias("_chief"))
-    out = departments.join(picks, departments["Id"] == picks["_dept"], "left").select(
-        "Id", "departmentName", F.coalesce("_chief", "chiefId").alias("chiefId")
-    )
+    picks = picks.select(F.col("departmentId").alias("Id"), F.col("Id").alias("_chief"))
+    out = update_from_join(departments, picks, "Id", {"chiefId": "_chief"})
     clash = out.where(F.col("chiefId").isNotNull()).groupBy("chiefId").count().where(F.col("count") > 1).first()
     if clash is not None:
         raise ChiefConflict(f"chiefId {clash['chiefId']} would lead {clash['count']} departments; nothing written")

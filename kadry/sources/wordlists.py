@@ -7,10 +7,11 @@ text order, so that dictionary ids can follow the order of the file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kadry.functions.text import has_cyrillic_letter, strip_token
+from kadry.operators.keys import assign_dense_ids
 
 
 def split_tokens(lists: DataFrame, body: str = "body", keys: tuple[str, ...] = ("list_id",)) -> DataFrame:
@@ -24,17 +25,19 @@ def name_tokens(lists: DataFrame, body: str = "body", keys: tuple[str, ...] = ("
     return tokens.where(has_cyrillic_letter("token")).withColumn("word", strip_token("token"))
 
 
-def read_word_file(spark: SparkSession, path: str) -> DataFrame:
+def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """Read raw word-list files as (file, pos, token) in file order.
 
     Splitting happens in the scan (``lineSep`` is a single space), so even a
-    one-line file is read by many tasks; the order is recovered from each
-    split's file offset and the row position inside the split."""
+    one-line file is read by many tasks.  The order is recovered from each
+    split's file offset and the row position inside the split, numbered with
+    range partitions (a very large file is not numbered in one task)."""
     raw = spark.read.text(path, lineSep=" ").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("token"),
     )
-    w = Window.partitionBy("file").orderBy("_block", "_row")
-    return raw.select("file", (F.row_number().over(w) - 1).alias("pos"), "token")
+    numbered = assign_dense_ids(raw, ["file", "_block", "_row"], start=0, id_col="_ix")
+    starts = numbered.groupBy("file").agg(F.min("_ix").alias("_start"))
+    return numbered.join(starts, "file").select("file", (F.col("_ix") - F.col("_start")).alias("pos"), "token")

@@ -96,3 +96,23 @@ def test_tokens_split_on_single_spaces_only(spark):
     assert split_tokens(lists).where("list_id = 2").count() == 1
     trimmed = spark.createDataFrame([("\x00\t Ада \n\x0b",)], "t string").select(strip_token("t")).first()[0]
     assert trimmed == "Ада"
+
+
+def test_scan_text_keeps_file_order_across_splits(spark):
+    from kadry.session import work_folder
+    from kadry.sources.wordlists import scan_text
+
+    folder = work_folder(spark, "test_scan_text")
+    # A made-up one-line list: rank, word, frequency, repeated.
+    words = [f"{i} Слово{i} 0,{i % 10}" for i in range(3000)]
+    body = " ".join(words)
+    spark.createDataFrame([(body,)], "value string").coalesce(1).write.text(folder)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = scan_text(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    tokens = [r.token for r in sorted(rows, key=lambda r: r.pos)]
+    # The text writer ends the file with a newline, which stays in the last token.
+    assert tokens == (body + "\n").split(" ")
