@@ -73,3 +73,27 @@ def test_dense_ids_do_not_depend_on_partitioning(spark, parts):
     rows = spark.range(0, 1000).selectExpr("id * 7 % 1000 AS k").repartition(parts)
     ids = {r.k: r.Id for r in assign_dense_ids(rows, ["k"], start=5, partitions=parts).collect()}
     assert ids == {k: k + 5 for k in range(1000)}
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_unique_keys_random_match_sequential_inserts(spark, seed):
+    import random
+
+    from tests import brute
+
+    random.seed(seed)
+    # Small key alphabets make many collisions and chains; NULLs never collide.
+    data = [
+        (i, random.choice("abcdefg"), random.choice(["x", "y", "z", None, "w", "v"]), random.choice("pqrs"))
+        for i in range(120)
+    ]
+    random.shuffle(data)
+    rows = spark.createDataFrame(data, "o long, k1 string, k2 string, k3 string")
+    keys = [("k1", "d1"), ("k2", "d2"), ("k3", "d3")]
+    got = {r.o: r.status for r in rejection_reason(first_wins(rows, "o", [k for k, _ in keys]), "o", keys).collect()}
+    ordered = sorted(data)
+    statuses = brute.sequential_unique(
+        [dict(zip(["o", "k1", "k2", "k3"], r)) for r in ordered],
+        [((lambda k: lambda r: r[k])(k), reason) for k, reason in keys],
+    )
+    assert got == {r[0]: s for r, s in zip(ordered, statuses)}
