@@ -15,6 +15,8 @@ per-batch deltas computed from the state before and after each batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,17 @@ from kadry.sources.tables import distinct_staff, read_table
 from kadry.sources.wordlists import name_tokens
 from kadry.streaming.batchlog import committed, read_batches, write_batch
 
+# Buckets of the stream's stored base table: about this many rows each.
+BASE_BUCKET_ROWS = 1_000_000
+MIN_BASE_BUCKETS = 8
+MAX_BASE_BUCKETS = 1 << 16
+
+
+def id_bucket(c: str, buckets: int):
+    """The storage bucket of an employee Id in the stream's base table."""
+    return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
+
+
 SUMMARY_SCHEMA = (
     "Id bigint, winner struct<changed_at:timestamp_ntz, change_id:bigint, op:string, birthDate:date, gender:string, "
     "surname:string, name:string, patronymic:string, departmentId:bigint>, inserted boolean, changes bigint"
@@ -66,10 +79,32 @@ class StaffChangeStream:
 
     def __init__(self, base: DataFrame, departments: DataFrame, folder: str, compact_every: int = 20):
         self.spark = base.sparkSession
-        self.base = distinct_staff(base)
         self.departments = departments
         self.folder = folder.rstrip("/")
         self.compact_every = compact_every
+        self.base = self._stored_base(base)
+
+    def _stored_base(self, base: DataFrame) -> DataFrame:
+        """The starting staff table, collapsed to one row per Id and written
+        once into the job folder, partitioned by a hash bucket of Id.  Batches
+        look up the Ids they touch by (bucket, Id), so dynamic partition
+        pruning reads only the buckets of those Ids; a restart reuses it."""
+        folder = f"{self.folder}/base"
+        done = committed(self.spark, folder).collect()
+        if done:
+            attempt = done[0]["attempt"]
+            self.buckets = int(attempt.split("-")[1])
+        else:
+            rows = distinct_staff(base)
+            # About a million rows per bucket, each bucket written by one task.
+            self.buckets = min(MAX_BASE_BUCKETS, max(MIN_BASE_BUCKETS, rows.count() // BASE_BUCKET_ROWS))
+            attempt = f"{uuid.uuid4().hex}-{self.buckets}"
+            rows = rows.withColumn("_bucket", id_bucket("Id", self.buckets)).repartition(self.buckets, "_bucket")
+            rows.write.mode("errorifexists").partitionBy("_bucket").parquet(f"{folder}/batch_id=-1/attempt={attempt}")
+            mark = self.spark.createDataFrame([(-1, attempt)], "batch_id long, attempt string")
+            mark.coalesce(1).write.mode("append").parquet(f"{folder}/_commits")
+        stored = self.spark.read.parquet(f"{folder}/batch_id=-1/attempt={attempt}")
+        return stored.select(*STAFF_COLUMNS, "_bucket")
 
     # -- state
     def summaries(self) -> DataFrame:
@@ -94,11 +129,14 @@ class StaffChangeStream:
         return s.groupBy("Id").agg(F.max("winner").alias("winner"), F.max("inserted").alias("inserted"))
 
     def table(self) -> DataFrame:
-        return apply_summary(self.base, self.state())
+        return apply_summary(self.base.drop("_bucket"), self.state())
 
     def _placement(self, summary: DataFrame, ids: DataFrame) -> DataFrame:
         """(Id, present, dept) of the given Ids under a summary."""
-        base = self.base.join(ids, "Id", "left_semi").select("Id", F.col("departmentId").alias("_bd"), F.lit(True).alias("_ib"))
+        wanted = ids.withColumn("_bucket", id_bucket("Id", self.buckets))
+        base = self.base.join(wanted, ["_bucket", "Id"], "left_semi").select(
+            "Id", F.col("departmentId").alias("_bd"), F.lit(True).alias("_ib")
+        )
         j = ids.join(base, "Id", "left").join(summary, "Id", "left")
         in_base = F.coalesce("_ib", F.lit(False))
         present = present_after(F.col("winner"), F.col("inserted"), in_base)
@@ -143,7 +181,9 @@ class StaffChangeStream:
         return total.where(F.col("staff") > 0)
 
     def chief_audit(self) -> DataFrame:
-        initial = chief_status(self.departments, self.base.select("Id", "departmentId")).withColumn("batch_id", F.lit(-1).cast("long"))
+        initial = chief_status(self.departments, self.base.select("Id", "departmentId")).withColumn(
+            "batch_id", F.lit(-1).cast("long")
+        )
         updates = read_batches(self.spark, f"{self.folder}/chief_updates", "department_id bigint, chief_id bigint, status string")
         latest = initial.unionByName(updates).groupBy("department_id").agg(
             F.max(F.struct("batch_id", "chief_id", "status")).alias("_l")
