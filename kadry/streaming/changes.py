@@ -134,7 +134,10 @@ class StaffChangeStream:
     def _placement(self, summary: DataFrame, ids: DataFrame) -> DataFrame:
         """(Id, present, dept) of the given Ids under a summary."""
         wanted = ids.withColumn("_bucket", id_bucket("Id", self.buckets))
-        base = self.base.join(wanted, ["_bucket", "Id"], "left_semi").select(
+        # The touched buckets (at most one value per bucket) prune the scan.
+        touched = [r["_bucket"] for r in wanted.select("_bucket").distinct().collect()]
+        stored = self.base.where(F.col("_bucket").isin(touched))
+        base = stored.join(wanted, ["_bucket", "Id"], "left_semi").select(
             "Id", F.col("departmentId").alias("_bd"), F.lit(True).alias("_ib")
         )
         j = ids.join(base, "Id", "left").join(summary, "Id", "left")
