@@ -16,7 +16,9 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import islice
 
 import numpy as np
@@ -32,7 +34,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Longest piece that is merged in a matrix.
 MATRIX_BYTES = 256
 #: Pieces whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 150_000
 #: From this length on, a text is split and encoded part by part.
 LONG_TEXT = 2_000_000
 PIECES_AT_ONCE = 500_000
@@ -88,19 +90,27 @@ class Encoding:
             base64.b64decode(token): int(rank) for token, rank in (line.split() for line in rank_file.splitlines() if line)
         }
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        pairs = {
-            (self.ranks[token[:i]] << 32) | self.ranks[token[i:]]: rank
-            for token, rank in self.ranks.items()
-            for i in range(1, len(token))
-            if token[:i] in self.ranks and token[i:] in self.ranks
-        }
-        self.pairs = _PairRanks(np.fromiter(pairs, np.int64, len(pairs)), np.fromiter(pairs.values(), np.int32, len(pairs)))
         self.split = regex.compile(SPLIT_PATTERN)
         self.blanks = regex.compile(r"\s\s")
         self.known: dict[str, bytes] = {}
         self.words: dict[str | tuple[str], bytes] = {}
 
+    @cached_property
+    def byte_ids(self) -> np.ndarray:
+        return np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
+
+    @cached_property
+    def pairs(self) -> _PairRanks:
+        """Made for the first text to encode: decoding does without."""
+        keys, ranks = array("q"), array("i")
+        for token, rank in self.ranks.items():
+            for i in range(1, len(token)):
+                left, right = self.ranks.get(token[:i]), self.ranks.get(token[i:])
+                if left is not None and right is not None:
+                    keys.append(left << 32 | right)
+                    ranks.append(rank)
+        return _PairRanks(np.array(keys, np.int64), np.array(ranks, np.int32))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text as little-endian unsigned 32-bit integers.
 
@@ -154,7 +164,7 @@ class Encoding:
         lengths = np.array([len(raw) for _, raw in rows])
         raw = np.frombuffer(b"".join(raw.ljust(width, b"\0") for _, raw in rows), np.uint8).reshape(-1, width)
         columns = np.arange(width)
-        ids = np.where(columns < lengths[:, None], self.bytes[raw], -1)
+        ids = np.where(columns < lengths[:, None], self.byte_ids[raw], -1)
         ids = np.hstack([ids, np.full((len(rows), 1), -1)]).astype(np.int32)
         ranks = self.pairs.find(ids[:, :-1].ravel(), ids[:, 1:].ravel()).reshape(-1, width)
         places = np.arange(len(rows))
@@ -182,7 +192,7 @@ class Encoding:
             ranks[before, at[before] - 1] = self.pairs.find(ids[before, at[before] - 1], least[before])
 
     def _merge_long(self, raw: bytes) -> list[int]:
-        ids = self.bytes[np.frombuffer(raw, np.uint8)]
+        ids = self.byte_ids[np.frombuffer(raw, np.uint8)]
         end = len(raw)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         first = self.pairs.find(ids[:-1], ids[1:])
@@ -225,7 +235,7 @@ def _encoding(shared) -> Encoding:
     return _ENCODINGS[key]
 
 
-def _slices(texts: pa.Array, limit: int = 2_000_000) -> Iterator[list[str]]:
+def _slices(texts: pa.Array, limit: int = 1_000_000) -> Iterator[list[str]]:
     """The texts in lists of about ``limit`` characters."""
     some, size = [], 0
     for text in texts:
