@@ -12,6 +12,8 @@ relative to words are then zero.  All measures run over the whole text.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,16 +74,31 @@ def failed(policy: str = CURRENT_POLICY, failures: str = "failures") -> Column:
     return F.col(failures).bitwiseAND(F.lit(_bits(POLICIES[policy]))) != 0
 
 
-def ledger(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, all measurements and ``failures``, one row per row of ``df``."""
-    rows = df.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+def _with_measures(df: DataFrame, text: str) -> DataFrame:
+    """``df`` with its measurements and ``_failures``; all new names start with an underscore."""
+    rows = df.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
     rows = rows.withColumn("_words", F.expr(_WORDS.format(text="_text")))
     rows = rows.withColumn("_hashes", F.expr(_HASHES))
     rows = rows.withColumn("_windows", F.expr(f"if(size(_hashes) < 8, array(), {_WINDOWS})"))
     rows = rows.withColumn("_lines", F.expr(r"filter(split(_text, '\n'), x -> x rlike '[^\\x20\\x09-\\x0D]')"))
-    rows = rows.select(F.col(key), *(F.expr(sql.replace("{text}", "_text")).alias(name) for name, sql in MEASURES.items()))
-    bits = (F.when(F.expr(sql), F.lit(1 << place)).otherwise(0) for place, sql in enumerate(RULES.values()))
-    return rows.withColumn("failures", sum(bits, F.lit(0).cast("long")))
+    measures = (F.expr(sql.replace("{text}", "_text")).alias(f"_{name}") for name, sql in MEASURES.items())
+    # A row number, which isn't deterministic, keeps a filter on the failures from being
+    # moved below this step, where each rule would measure the text again.
+    rows = rows.select(*(F.col(c) for c in df.columns), *measures, F.monotonically_increasing_id().alias("_row"))
+    rules = (re.sub(r"\b(" + "|".join(MEASURES) + r")\b", r"_\1", sql) for sql in RULES.values())
+    bits = (F.when(F.expr(sql), F.lit(1 << place)).otherwise(0) for place, sql in enumerate(rules))
+    return rows.withColumn("_failures", sum(bits, F.lit(0).cast("long")))
+
+
+def ledger(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key``, all measurements and ``failures``, one row per row of ``df``."""
+    rows = _with_measures(df.select(F.col(key), F.col(text).alias("_raw")), "_raw")
+    return rows.select(F.col(key), *(F.col(f"_{name}").alias(name) for name in (*MEASURES, "failures")))
+
+
+def where_good(df: DataFrame, text: str = "text", policy: str = CURRENT_POLICY) -> DataFrame:
+    """The rows of ``df`` that break no rule of the policy."""
+    return _with_measures(df, text).where(~failed(policy, "_failures") & (F.col("_row") >= 0)).select(*df.columns)
 
 
 def ablations(rows: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
