@@ -48,16 +48,6 @@ def summarise_changes(changes: DataFrame, keys: tuple[str, ...] = ("Id",)) -> Da
     )
 
 
-def merge_summaries(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two per-Id summaries (of disjoint change sets)."""
-    both = a.unionByName(b)
-    return both.groupBy("Id").agg(
-        F.max("winner").alias("winner"),
-        F.max("inserted").alias("inserted"),
-        F.sum("changes").alias("changes"),
-    )
-
-
 def present_after(summary_winner: Column, inserted: Column, in_base: Column) -> Column:
     has_change = summary_winner.isNotNull()
     keeps = summary_winner["op"].isin("insert", "update") & (in_base | F.coalesce(inserted, F.lit(False)))
@@ -73,8 +63,3 @@ def apply_summary(staff: DataFrame, summary: DataFrame) -> DataFrame:
     from_change = F.col("winner").isNotNull()
     cols = [F.when(from_change, F.col("winner")[c]).otherwise(F.col(c)).alias(c) for c in ROW_COLUMNS]
     return j.where(present).select("Id", *cols)
-
-
-def apply_changes(staff: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge a raw change feed into a staff table with one row per Id."""
-    return apply_summary(staff, summarise_changes(valid_changes(changes)))

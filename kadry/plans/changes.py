@@ -26,7 +26,7 @@ from kadry.operators.changes import (
 )
 from kadry.operators.sequences import keyed_sequence
 from kadry.schemas import STAFF_COLUMNS
-from kadry.session import work_folder
+from kadry.session import cut_lineage, work_folder
 from kadry.sources.sinks import write_table
 from kadry.sources.tables import distinct_changes, distinct_staff, read_table
 
@@ -183,18 +183,14 @@ def build_late_changes(changes: DataFrame, threshold_seconds: float = 60.0, rows
     the latest commit time among changes that arrived earlier.
 
     The running maximum in arrival order is computed in two levels: the feed
-    is cut into ranges of ``change_id``, each range gets its own running
-    maximum, and the maxima of all earlier ranges (one row per range) are
-    added from a small prefix table."""
+    is cut into ranges of ``change_id`` with about equally many rows, each range
+    gets its own running maximum, and the maxima of all earlier ranges (one row
+    per range) are added from a small prefix table."""
     rows = distinct_changes(changes).select("change_id", "changed_at", "Id", "op")
-    stats = rows.agg(F.min("change_id"), F.max("change_id"), F.count(F.lit(1))).first()
-    lo, hi, n = stats
-    if n == 0:
-        return rows.select("change_id", "changed_at", "Id", "op", F.lit(None).cast("double").alias("lag_seconds")).limit(0)
     # At most MAX_CHUNKS ranges, so the broadcast prefix table stays small.
-    chunks = min(MAX_CHUNKS, max(1, -(-n // rows_per_chunk)))
-    width = max(1, -(-(hi - lo + 1) // chunks))
-    rows = rows.withColumn("_chunk", F.floor((F.col("change_id") - F.lit(lo)) / F.lit(width)).cast("long"))
+    chunks = min(MAX_CHUNKS, max(1, -(-rows.count() // rows_per_chunk)))
+    # Written once: another run of the range partitioning could draw other limits.
+    rows = cut_lineage(rows.repartitionByRange(chunks, "change_id").withColumn("_chunk", F.spark_partition_id()))
     in_chunk = Window.partitionBy("_chunk").orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_lead_in_chunk", F.max("changed_at").over(in_chunk))
     chunk_max = rows.groupBy("_chunk").agg(F.max("changed_at").alias("_chunk_max"))
@@ -203,7 +199,9 @@ def build_late_changes(changes: DataFrame, threshold_seconds: float = 60.0, rows
     prefix = chunk_max.select("_chunk", F.max("_chunk_max").over(earlier).alias("_lead_before"))
     rows = rows.join(F.broadcast(prefix), "_chunk", "left")
     lead = F.greatest("_lead_in_chunk", "_lead_before")
-    lag = (F.unix_micros(F.to_timestamp(lead)) - F.unix_micros(F.to_timestamp("changed_at"))) / 1e6
+    # The times have no zone: their difference must not pass through the session's.
+    gap = lead - F.col("changed_at")
+    lag = sum(F.extract(F.lit(part), gap).cast("double") * n for part, n in (("DAY", 86_400), ("HOUR", 3_600), ("MINUTE", 60), ("SECOND", 1)))
     out = rows.select("change_id", "changed_at", "Id", "op", lag.alias("lag_seconds"))
     return out.where(F.col("lag_seconds") > threshold_seconds)
 

@@ -32,10 +32,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
-
-
 def distinct_staff(staff: DataFrame) -> DataFrame:
     """One row per employee ``Id`` (copies of a row are identical)."""
     return staff.repartition("Id").distinct()

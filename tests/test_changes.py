@@ -32,3 +32,21 @@ def test_late_changes_chunking_does_not_change_result(spark, sf001):
     many = changes.build_late_changes(feed, rows_per_chunk=997).collect()
     assert sorted(one) == sorted(many)
     assert len(one) > 0
+
+
+def test_lag_ignores_the_session_zone_and_far_off_ids(spark):
+    """Across a clock change, with one change_id far from the others."""
+    from datetime import datetime
+
+    from kadry.plans.changes import build_late_changes
+
+    rows = [(i, datetime(2019, 3, 10, 1), "update", i) for i in range(50)]
+    rows += [(50, datetime(2019, 3, 10, 3, 30), "update", 50), (10**12, datetime(2019, 3, 10, 1, 30), "update", 51)]
+    table = spark.createDataFrame(rows, "change_id long, changed_at timestamp_ntz, op string, Id long")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = build_late_changes(table, rows_per_chunk=10).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [(r.change_id, r.lag_seconds) for r in found] == [(10**12, 7200.0)]
