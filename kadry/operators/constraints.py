@@ -13,10 +13,14 @@ database declares.  These operators apply them to whole DataFrames:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kadry.operators.keys import assign_dense_ids
 from kadry.schemas import COLUMN_DEFAULTS, COLUMN_RULES, TABLE_SCHEMAS
+from kadry.sources.stored import append_table, current_table
 
 
 class RowsRejected(ValueError):
@@ -57,18 +61,34 @@ def column_problems(rows: DataFrame, table: str) -> DataFrame:
     return rows.withColumn("problem", column_problem(table))
 
 
-def append_rows(rows: DataFrame, table: str, path: str, unique: list[str] | None = None) -> DataFrame:
-    """Append ``rows`` to the Parquet table at ``path`` only if every row
-    passes the column rules and, for the ``unique`` columns, repeats no value
-    within the insert.  Returns the appended rows."""
+def append_rows(
+    rows: DataFrame, table: str, path: str, unique: dict[str, Callable[[str], Column]] | None = None, order: str | None = None
+) -> DataFrame:
+    """Append ``rows`` to the stored table at ``path`` only if every row passes.
+
+    Omitted columns take their defaults; an omitted ``Id`` goes on from the
+    greatest stored one, in the order of column ``order``.  A row fails if it
+    breaks a column rule, has no Id, or repeats an Id or the key of a ``unique``
+    column (column name to the key that is compared; null keys never repeat)
+    within the insert or among the stored rows.  The error names such a row.
+    Returns the appended rows."""
+    spark = rows.sparkSession
+    stored = current_table(spark, path, spark.createDataFrame([], TABLE_SCHEMAS[table]))
+    if "Id" not in rows.columns:
+        top = stored.agg(F.max("Id")).first()[0] or 0
+        rows = assign_dense_ids(rows, [order] if order else rows.columns, start=top + 1)
     full = apply_defaults(rows, table)
-    bad = column_problems(full, table).where(F.col("problem").isNotNull()).select("problem").first()
-    if bad is not None:
-        raise RowsRejected(f"insert into {table} failed, nothing written: {bad['problem']}")
-    for column in unique or []:
-        dup = full.where(F.col(column).isNotNull()).groupBy(column).count().where(F.col("count") > 1).first()
-        if dup is not None:
-            raise RowsRejected(f"insert into {table} failed, nothing written: {column} {dup[column]!r} repeats")
-    full.write.mode("append").parquet(path)
-    return full
-
+    problem = F.coalesce(column_problem(table), F.when(F.col("Id").isNull(), "Id: missing required value"))
+    bad = full.withColumn("problem", problem).where("problem is not null")
+    keys = {"Id": F.col} | (unique or {})
+    for column, key in keys.items():
+        keyed = full.withColumn("_key", key(column)).where("_key is not null")
+        text = F.lit(f"{column}: repeats another row")
+        repeated = keyed.groupBy("_key").agg(F.count("*").alias("n"), F.max_by(F.struct(*full.columns), "Id").alias("row")).where("n > 1")
+        taken = keyed.join(stored.select(key(column).alias("_key")), "_key", "left_semi")
+        bad = bad.union(repeated.select("row.*", text)).union(taken.select(*full.columns, text))
+    row = bad.first()
+    if row is not None:
+        values = ", ".join(f"{name}={row[name]!r}" for name in full.columns)
+        raise RowsRejected(f"insert into {table} failed, nothing written: {row['problem']} ({values})")
+    return append_table(full, path)

@@ -27,7 +27,7 @@ from kadry.operators.changes import (
 from kadry.operators.sequences import keyed_sequence
 from kadry.schemas import STAFF_COLUMNS
 from kadry.session import cut_lineage, work_folder
-from kadry.sources.sinks import write_table
+from kadry.sources.stored import current_table, replace_table
 from kadry.sources.tables import distinct_changes, distinct_staff, read_table
 
 DEFAULT_AS_OF_TIME = "2019-02-01 00:00:00"
@@ -64,11 +64,11 @@ def build_staff_as_of(staff: DataFrame, changes: DataFrame, moment: str | None =
 
 
 def apply_staff_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the whole change feed into the staff export and write the new
-    staff table.  Rerunning on the written table leaves it unchanged."""
+    """Merge the whole change feed into the staff table in ``out_dir``, which
+    starts as the staff export.  A rerun leaves the table unchanged."""
+    path = f"{out_dir or work_folder(spark, 'apply_staff_changes')}/personnels"
     staff, changes = _inputs(spark, data_dir)
-    merged = build_staff_as_of(staff, changes)
-    return write_table(merged, f"{out_dir or work_folder(spark, 'apply_staff_changes')}/personnels")
+    return replace_table(build_staff_as_of(current_table(spark, path, staff), changes), path)
 
 
 def staff_as_of(spark: SparkSession, data_dir: str, moment: str = DEFAULT_AS_OF_TIME) -> DataFrame:
@@ -270,10 +270,11 @@ def build_staff_history(staff: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def staff_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Versioned history of every employee, written as a history table."""
+    """Versioned history of every employee, written as a history table;
+    a rerun replaces it."""
     staff, changes = _inputs(spark, data_dir)
     history = build_staff_history(staff, changes)
-    return write_table(history, f"{out_dir or work_folder(spark, 'staff_history')}/staff_history")
+    return replace_table(history, f"{out_dir or work_folder(spark, 'staff_history')}/staff_history")
 
 
 # DuckDB statements of the same jobs, over views named like the tables.

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kadry.functions.text import department_name_key, feminine_surname, fold_key
+from kadry.operators.constraints import RowsRejected, append_rows
 from kadry.operators.keys import assign_dense_ids, first_wins, rejection_reason
 from kadry.session import work_folder
-from kadry.sources.sinks import write_table
+from kadry.sources.stored import current_table, replace_table
 from kadry.sources.tables import read_table
 from kadry.sources.wordlists import name_tokens
 
@@ -52,12 +53,12 @@ def build_load_first_names(lists: DataFrame, woman_names: DataFrame) -> DataFram
 
 def load_first_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Women's first names from fetched lists, in file order; accepted names
-    are appended to a new version of the stored dictionary."""
+    are appended to the dictionary in ``out_dir``, which starts as the given one."""
     folder = out_dir or work_folder(spark, "load_first_names")
-    stored = read_table(spark, data_dir, "woman_names")
-    result = write_table(build_load_first_names(read_table(spark, data_dir, "first_name_lists"), stored), f"{folder}/tokens")
+    stored = current_table(spark, f"{folder}/woman_names", read_table(spark, data_dir, "woman_names"))
+    result = replace_table(build_load_first_names(read_table(spark, data_dir, "first_name_lists"), stored), f"{folder}/tokens")
     accepted = result.where(F.col("status") == "accepted").select("Id", "wname")
-    write_table(stored.unionByName(accepted), f"{folder}/woman_names")
+    replace_table(stored.unionByName(accepted), f"{folder}/woman_names")
     return result
 
 
@@ -84,12 +85,12 @@ def build_load_surnames(lists: DataFrame, surnames: DataFrame) -> DataFrame:
 
 def load_surnames(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Masculine and feminine surname pairs from ranked lists, in file order;
-    accepted pairs are appended to a new version of the stored dictionary."""
+    accepted pairs are appended to the dictionary in ``out_dir``, which starts as the given one."""
     folder = out_dir or work_folder(spark, "load_surnames")
-    stored = read_table(spark, data_dir, "surnames")
-    result = write_table(build_load_surnames(read_table(spark, data_dir, "surname_lists"), stored), f"{folder}/pairs")
+    stored = current_table(spark, f"{folder}/surnames", read_table(spark, data_dir, "surnames"))
+    result = replace_table(build_load_surnames(read_table(spark, data_dir, "surname_lists"), stored), f"{folder}/pairs")
     accepted = result.where(F.col("status") == "accepted").select("Id", "msurname", "wsurname")
-    write_table(stored.unionByName(accepted), f"{folder}/surnames")
+    replace_table(stored.unionByName(accepted), f"{folder}/surnames")
     return result
 
 
@@ -130,12 +131,12 @@ def enforce_unique_keys(spark: SparkSession, data_dir: str, out_dir: str | None
     """Both unique keys of departments (name and chief) at once, earlier Ids
     first; accepted rows are written as the clean departments table."""
     folder = out_dir or work_folder(spark, "enforce_unique_keys")
-    decided = write_table(build_enforce_unique_keys(read_table(spark, data_dir, "departments")), f"{folder}/decided")
-    write_table(decided.where(F.col("status") == "accepted").drop("status"), f"{folder}/departments")
+    decided = replace_table(build_enforce_unique_keys(read_table(spark, data_dir, "departments")), f"{folder}/decided")
+    replace_table(decided.where(F.col("status") == "accepted").drop("status"), f"{folder}/departments")
     return decided.select("Id", "status")
 
 
-class InsertRejected(ValueError):
+class InsertRejected(RowsRejected):
     """An all-or-nothing insert found a row that breaks a rule."""
 
 
@@ -167,20 +168,15 @@ def build_seed_departments(departments: DataFrame) -> DataFrame:
     return numbered.select("Id", "departmentName", F.lit(None).cast("long").alias("chiefId"))
 
 
-def seed_departments(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+def seed_departments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert department names as new chiefless departments, all or nothing.
 
-    When a row breaks a rule nothing is written; the job raises with
-    ``strict`` and otherwise returns no rows (the reason is in the raised
-    exception's message, logged by Spark's driver log)."""
-    try:
-        rows = build_seed_departments(read_table(spark, data_dir, "departments"))
-    except InsertRejected as failure:
-        if strict:
-            raise
-        spark.sparkContext.setJobDescription(str(failure))
-        return spark.createDataFrame([], "Id bigint, departmentName string, chiefId bigint")
-    return write_table(rows, f"{out_dir or work_folder(spark, 'seed_departments')}/departments")
+    The names join the table in ``out_dir``, if there is one.  A row that
+    breaks a rule or repeats a stored name raises ``RowsRejected``, which names
+    it, and nothing is written."""
+    names = read_table(spark, data_dir, "departments").select(F.col("Id").alias("_source_id"), "departmentName")
+    path = f"{out_dir or work_folder(spark, 'seed_departments')}/departments"
+    return append_rows(names, "departments", path, unique={"departmentName": department_name_key}, order="_source_id")
 
 
 # DuckDB statements, over views named like the tables.

@@ -23,7 +23,7 @@ from kadry.operators.joins import broadcast_if_small, update_from_join
 from kadry.operators.sampling import lookup, numbered, pick_per_group, sample_per_group
 from kadry.schemas import STAFF_COLUMNS
 from kadry.session import work_folder
-from kadry.sources.sinks import write_table
+from kadry.sources.stored import append_table, current_table, replace_table
 from kadry.sources.tables import distinct_staff, read_table
 
 MIN_AGE_DAYS = 7665
@@ -89,9 +89,15 @@ def hire_employees(
     start_id: int = 1,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Generate and write ``n`` reproducible employees."""
+    """Generate ``n`` reproducible employees and append those whose Ids are new
+    to the staff table in ``out_dir``; returns all ``n``."""
+    path = f"{out_dir or work_folder(spark, 'hire_employees')}/personnels"
     staff = build_hire_employees(spark, *_dictionaries(spark, data_dir), n=n, seed=seed, as_of=as_of, start_id=start_id)
-    return write_table(staff, f"{out_dir or work_folder(spark, 'hire_employees')}/personnels")
+    stored = current_table(spark, path)
+    if stored is None:
+        return append_table(staff, path)
+    append_table(staff.join(stored.select("Id"), "Id", "left_anti"), path)
+    return staff
 
 
 def build_resume_hiring(spark, stored_staff, surnames, man_names, woman_names, departments, n=1500, seed=DEFAULT_SEED, as_of=DEFAULT_AS_OF, start_id=1) -> DataFrame:
@@ -113,11 +119,15 @@ def resume_hiring(
     start_id: int = 1,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Generate only the employees after the largest stored Id, so stored
-    plus new rows equal one uninterrupted run; writes the new rows."""
-    stored = read_table(spark, data_dir, "personnels")
+    """Append only the employees after the largest stored Id, so the staff
+    table equals one uninterrupted run; returns the new rows.  The table in
+    ``out_dir`` starts as the given staff."""
+    path = f"{out_dir or work_folder(spark, 'resume_hiring')}/personnels"
+    stored = current_table(spark, path)
+    if stored is None:
+        stored = append_table(read_table(spark, data_dir, "personnels"), path)
     rows = build_resume_hiring(spark, stored, *_dictionaries(spark, data_dir), n=n, seed=seed, as_of=as_of, start_id=start_id)
-    return write_table(rows, f"{out_dir or work_folder(spark, 'resume_hiring')}/personnels_new")
+    return append_table(rows, path)
 
 
 def department_members(staff: DataFrame, departments: DataFrame) -> DataFrame:
@@ -136,19 +146,14 @@ def build_appoint_chiefs(departments: DataFrame, staff: DataFrame, seed: int = D
     return out
 
 
-def appoint_chiefs(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+def appoint_chiefs(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, out_dir: str | None = None) -> DataFrame:
     """Each department with staff gets a uniformly chosen chief from its own
-    staff; departments are rewritten.  When two departments would end with
-    the same chief nothing is written: the job raises with ``strict`` and
-    otherwise returns no rows."""
-    departments = read_table(spark, data_dir, "departments")
-    try:
-        rows = build_appoint_chiefs(departments, read_table(spark, data_dir, "personnels"), seed)
-    except ChiefConflict:
-        if strict:
-            raise
-        return spark.createDataFrame([], "Id bigint, departmentName string, chiefId bigint")
-    return write_table(rows, f"{out_dir or work_folder(spark, 'appoint_chiefs')}/departments")
+    staff, and the departments in ``out_dir`` are replaced.  If two departments
+    would end with the same chief, ``ChiefConflict`` is raised and nothing is
+    written."""
+    path = f"{out_dir or work_folder(spark, 'appoint_chiefs')}/departments"
+    departments = current_table(spark, path, read_table(spark, data_dir, "departments"))
+    return replace_table(build_appoint_chiefs(departments, read_table(spark, data_dir, "personnels"), seed), path)
 
 
 def sample_staff(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = DEFAULT_SEED) -> DataFrame:

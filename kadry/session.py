@@ -17,15 +17,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     This is ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When neither is set, a folder inside the session's warehouse
-    (``spark.sql.warehouse.dir``, the shared location tables are stored in)
-    is used, so no job falls back to a machine-local temporary folder."""
+    When neither is set, a local session uses a folder inside its warehouse;
+    on a cluster that is an error, since executors may not share the warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not warehouse or not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set: jobs that write tables or cut "
                 "lineage need a folder shared by all executors"

@@ -27,6 +27,7 @@ from kadry.plans.audits import STAFF_TEXT_LIMITS, chief_status
 from kadry.plans.changes import APPLY_STAFF_CHANGES_SQL as _APPLIED
 from kadry.schemas import STAFF_CHANGES, STAFF_COLUMNS, TABLE_SCHEMAS
 from kadry.session import work_folder
+from kadry.sources.stored import replace_table
 from kadry.sources.tables import distinct_staff, read_table
 from kadry.sources.wordlists import name_tokens
 from kadry.streaming.batchlog import committed, read_batches, write_batch
@@ -270,33 +271,51 @@ def change_problem():
     )
 
 
-def stream_change_validation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Quarantine of bad changes with a reason; good changes pass on.
+def validate_changes(changes: DataFrame, staff: DataFrame, departments: DataFrame, folder: str) -> DataFrame:
+    """Quarantine the bad rows of a change stream and pass the others on.
 
     Rule checks are per row.  An update or delete of an Id unknown so far is
-    held as pending and quarantined as 'unknown_employee' unless an insert of
-    that Id arrives anywhere in the stream."""
-    folder = folder or work_folder(spark, "stream_change_validation")
-    staff_ids = distinct_staff(read_table(spark, data_dir, "personnels").select("Id"))
-    dept_ids = read_table(spark, data_dir, "departments").select(F.col("Id").alias("_dept"), F.lit(True).alias("_known_dept"))
+    held back.  When an insert of that Id arrives, in whatever batch, the row is
+    passed on; what is still held at the end of a run is in the quarantine as
+    'unknown_employee', until a later run brings the insert.  So every change is
+    either in the batch log ``folder/passed`` or in the stored table
+    ``folder/quarantine``, which is returned."""
+    spark = staff.sparkSession
+    staff_ids = staff.select("Id").distinct()
+    dept_ids = departments.select(F.col("Id").alias("_dept"), F.lit(True).alias("_known_dept"))
+    columns = STAFF_CHANGES.fieldNames()
+    row_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STAFF_CHANGES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["change_id"]).join(dept_ids, F.col("departmentId") == F.col("_dept"), "left")
-        rows = rows.withColumn("reason", change_problem())
-        bad = rows.where(F.col("reason").isNotNull()).select("change_id", "Id", "op", "reason")
-        write_batch(bad, f"{folder}/quarantine", batch_id)
-        maybe = rows.where(F.col("reason").isNull() & F.col("op").isin("update", "delete")).join(staff_ids, "Id", "left_anti")
-        write_batch(maybe.select("change_id", "Id", "op"), f"{folder}/pending", batch_id)
-        write_batch(rows.where(F.col("op") == "insert").select("Id").distinct(), f"{folder}/inserted", batch_id)
-        good = rows.where(F.col("reason").isNull()).select(*STAFF_CHANGES.fieldNames())
-        write_batch(good, f"{folder}/passed", batch_id)
-
-    run_stream(stream_source(spark, data_dir, "staff_changes"), handle, f"{folder}/checkpoint")
-    quarantine = read_batches(spark, f"{folder}/quarantine", "change_id bigint, Id bigint, op string, reason string")
-    pending = read_batches(spark, f"{folder}/pending", "change_id bigint, Id bigint, op string")
-    inserted = read_batches(spark, f"{folder}/inserted", "Id bigint").select("Id").distinct()
-    unknown = pending.join(inserted, "Id", "left_anti").select("change_id", "Id", "op", F.lit("unknown_employee").alias("reason"))
-    return quarantine.drop("batch_id").unionByName(unknown).dropDuplicates(["change_id"])
+        rows = batch.join(dept_ids, F.col("departmentId") == F.col("_dept"), "left").withColumn("reason", change_problem())
+        write_batch(rows.where("reason is not null").select("change_id", "Id", "op", "reason"), f"{folder}/broken", batch_id)
+        earlier = read_batches(spark, f"{folder}/inserted", "Id bigint").where(F.col("batch_id") < batch_id).select("Id")
+        inserted = batch.where("op = 'insert'").select("Id").distinct().join(earlier, "Id", "left_anti")
+        write_batch(inserted, f"{folder}/inserted", batch_id)
+        good = rows.where("reason is null").select(*columns)
+        unsure = good.where("op <> 'insert'").join(staff_ids, "Id", "left_anti").join(earlier, "Id", "left_anti")
+        held = unsure.join(inserted, "Id", "left_anti").select(*columns)
+        write_batch(held, f"{folder}/held", batch_id)
+        released = read_batches(spark, f"{folder}/held", row_schema).where(F.col("batch_id") < batch_id).join(inserted, "Id", "left_semi")
+        passed = good.join(held.select("change_id"), "change_id", "left_anti").select(*columns).union(released.select(*columns))
+        write_batch(passed, f"{folder}/passed", batch_id)
+
+    run_stream(changes.dropDuplicates(["change_id"]), handle, f"{folder}/checkpoint")
+    broken = read_batches(spark, f"{folder}/broken", "change_id bigint, Id bigint, op string, reason string")
+    inserted = read_batches(spark, f"{folder}/inserted", "Id bigint").select("Id")
+    unknown = read_batches(spark, f"{folder}/held", row_schema).join(inserted, "Id", "left_anti")
+    unknown = unknown.select("change_id", "Id", "op", F.lit("unknown_employee").alias("reason"))
+    return replace_table(broken.drop("batch_id").unionByName(unknown), f"{folder}/quarantine")
+
+
+def stream_change_validation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The quarantine of the staff change feed, read as a stream."""
+    return validate_changes(
+        stream_source(spark, data_dir, "staff_changes"),
+        read_table(spark, data_dir, "personnels"),
+        read_table(spark, data_dir, "departments"),
+        folder or work_folder(spark, "stream_change_validation"),
+    )
 
 
 # ---------------------------------------------------------------- first names

@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import pytest
 
+from kadry.functions.text import fold_key
 from kadry.operators import constraints
 from kadry.operators.keys import assign_dense_ids, first_wins, rejection_reason
 from kadry.session import work_folder
+from kadry.sources.stored import current_table
 
 
 def test_defaults_fill_only_omitted_columns(spark):
@@ -28,11 +30,15 @@ def test_column_rules(spark):
 def test_append_is_all_or_nothing(spark):
     path = work_folder(spark, "test_append") + "/woman_names"
     good = spark.createDataFrame([(1, "Ада"), (2, "Лея")], "Id long, wname string")
-    constraints.append_rows(good, "woman_names", path, unique=["wname"])
+    constraints.append_rows(good, "woman_names", path, unique={"wname": fold_key})
     bad = spark.createDataFrame([(3, "Яна"), (4, None)], "Id long, wname string")
     with pytest.raises(constraints.RowsRejected):
-        constraints.append_rows(bad, "woman_names", path, unique=["wname"])
-    assert spark.read.parquet(path).count() == 2
+        constraints.append_rows(bad, "woman_names", path, unique={"wname": fold_key})
+    taken = spark.createDataFrame([("ЛЕЯ",)], "wname string")
+    with pytest.raises(constraints.RowsRejected, match="ЛЕЯ"):
+        constraints.append_rows(taken, "woman_names", path, unique={"wname": fold_key})
+    constraints.append_rows(spark.createDataFrame([("Яна",), ("Ева",)], "wname string"), "woman_names", path, order="wname")
+    assert sorted(map(tuple, current_table(spark, path).collect())) == [(1, "Ада"), (2, "Лея"), (3, "Ева"), (4, "Яна")]
 
 
 def test_unique_keys_one_key_and_nulls(spark):

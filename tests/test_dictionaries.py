@@ -2,6 +2,9 @@ from __future__ import annotations
 
 import pytest
 
+from kadry.operators.constraints import RowsRejected
+from kadry.sources.stored import current_table
+from kadry.session import work_folder
 from kadry.plans import dictionaries, dumps
 from kadry.sources.tables import read_table
 from tests import brute
@@ -159,10 +162,20 @@ def test_merge_dump_man_names_sequential(spark, request, folder):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_seed_departments_matches_sql(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_same(dictionaries.seed_departments(spark, data_dir), data_dir, dictionaries.SEED_DEPARTMENTS_SQL)
+def test_seed_departments_matches_sql_and_refuses_stored_names(spark, sf0001):
+    folder = work_folder(spark, "test_seed")
+    assert_same(dictionaries.seed_departments(spark, sf0001, out_dir=folder), sf0001, dictionaries.SEED_DEPARTMENTS_SQL)
+    before = current_table(spark, f"{folder}/departments").count()
+    with pytest.raises(RowsRejected, match="departmentName: repeats"):
+        dictionaries.seed_departments(spark, sf0001, out_dir=folder)
+    assert current_table(spark, f"{folder}/departments").count() == before
+
+
+def test_seed_departments_fails_on_repeated_names(spark, sf001):
+    folder = work_folder(spark, "test_seed")
+    with pytest.raises(RowsRejected):
+        dictionaries.seed_departments(spark, sf001, out_dir=folder)
+    assert current_table(spark, f"{folder}/departments") is None
 
 
 def test_seed_departments_all_or_nothing(spark):

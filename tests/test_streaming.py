@@ -8,6 +8,7 @@ from kadry.plans import audits, changes
 from kadry.session import work_folder
 from kadry.sources.tables import read_table
 from kadry.streaming import changes as streams
+from kadry.streaming.batchlog import read_batches
 from tests.compare import assert_same
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -69,3 +70,21 @@ def test_restart_midway_neither_loses_nor_repeats(spark, sf001):
     heads = {r.department_id: r.staff for r in job2.headcount().collect()}
     expected = {r.departmentId: r["count"] for r in want.where("departmentId IS NOT NULL").groupBy("departmentId").count().collect()}
     assert heads == expected
+
+
+def test_every_change_is_passed_on_or_in_quarantine(spark, sf001):
+    """Several batches and a restart; the second run brings inserts that release held rows."""
+    feed = read_table(spark, sf001, "staff_changes")
+    landing = work_folder(spark, "test_validation_feed")
+    folder = work_folder(spark, "test_validation")
+    staff, departments = read_table(spark, sf001, "personnels"), read_table(spark, sf001, "departments")
+    ids = feed.select("change_id").distinct().count()
+    for late in (False, True):
+        part = feed.where((feed.op == "insert") & (feed.change_id % 3 == 0) if late else (feed.op != "insert") | (feed.change_id % 3 != 0) | feed.op.isNull())
+        part.repartition(2).write.mode("append").parquet(landing)
+        source = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        quarantine = streams.validate_changes(source, staff, departments, folder)
+    assert_same(quarantine, sf001, streams.STREAM_CHANGE_VALIDATION_SQL)
+    passed = read_batches(spark, f"{folder}/passed", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in feed.schema))
+    both = [r.change_id for r in passed.select("change_id").union(quarantine.select("change_id")).collect()]
+    assert len(both) == len(set(both)) == ids
