@@ -41,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every document its place in the training sequences."""
-    return packing.pack(docs, packing.words_and_end())
+    return packing.pack(docs, packing.tokens_and_end(spark))
 
 
 STAGES = [

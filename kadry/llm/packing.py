@@ -15,6 +15,7 @@ An empty table gives no rows.
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -25,6 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kadry.llm import byte_bpe
+
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096)
 PIECES_TOGETHER = 65_536
 
@@ -127,11 +130,13 @@ def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def words_and_end(text: str = "text") -> Column:
-    """Length of a text in words, and one for the mark at its end."""
-    return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)) + 1
+def tokens_and_end(spark: SparkSession, text: str = "text", tokenizer_dir: str | None = None) -> Column:
+    """Length of a text in tokens of the byte-level vocabulary, and one for the mark at its end."""
+    rank_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
+    encode, _ = byte_bpe.tokenizer_columns(spark, rank_path)
+    return byte_bpe.token_count(encode(F.col(text))) + 1
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents, measured in words with one end mark each."""
-    return pack(spark.read.parquet(f"{data_dir}/documents.parquet"), words_and_end())
+    """Pack all documents, measured in tokens with one end mark each."""
+    return pack(spark.read.parquet(f"{data_dir}/documents.parquet"), tokens_and_end(spark))

@@ -1,11 +1,12 @@
 """Packing, vector search and tool calls on small made-up rows."""
 
 import json
+import os
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from kadry.llm import packing, tool_calls, vector_search
+from kadry.llm import byte_bpe, packing, tool_calls, vector_search
 
 
 def test_pieces_fill_sequences_without_overlap(spark):
@@ -20,6 +21,17 @@ def test_pieces_fill_sequences_without_overlap(spark):
     assert packing.pack(rows.where("false"), F.col("size")).count() == 0
 
 
+def test_documents_are_packed_by_their_tokens(spark, tmp_path):
+    texts = ["unbelievably " * 900, "x7" * 6000, "", None]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE), "rb") as file:
+        ids = byte_bpe.Encoding(file.read()).encode([text or "" for text in texts])
+    found = packing.pack_documents(spark, str(tmp_path)).toPandas()
+    assert found.groupby("doc_id").length.sum().to_dict() == {i: len(x) // 4 + 1 for i, x in enumerate(ids)}
+    assert found.length.max() == max(packing.SEQUENCE_LENGTHS)
+
+
 def test_nearest_vectors_match_all_distances(spark):
     draw = np.random.default_rng(2)
     vectors = [(i, draw.normal(size=8).round(2).tolist()) for i in range(300)]
