@@ -28,8 +28,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that repeat earlier ones, and documents of which little is left then."""
-    rows = line_dedup.drop_repeated_lines(docs).where(F.col("share_left") >= line_dedup.LEAST_SHARE_LEFT)
+    """Take out lines that repeat earlier ones, and documents that have no words left then."""
+    rows = line_dedup.drop_repeated_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
