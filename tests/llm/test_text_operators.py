@@ -58,8 +58,9 @@ def test_repeated_lines_match_all_comparisons(documents, texts):
         expected[i] = []
         for n, line in enumerate((text or "").split("\n")):
             line = words(line)
-            if len(line) >= line_dedup.MIN_WORDS:
-                if any(one_edit(line, other) for other in seen):
+            if line:
+                edited = [other for other in seen if min(len(line), len(other)) >= line_dedup.MIN_WORDS]
+                if line in seen or any(one_edit(line, other) for other in edited):
                     expected[i].append(n)
                 seen.append(line)
     assert any(expected.values())
@@ -68,6 +69,12 @@ def test_repeated_lines_match_all_comparisons(documents, texts):
         assert row._n == 7
 
 
+def test_short_lines_go_only_if_equal(spark):
+    rows = [(1, "Home\nShare this page\n\n"), (2, "Share  this page\nShare that page\n\nHome"), (3, "home")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.removed_lines for r in found} == {1: [], 2: [0, 3], 3: []}
+
+
 def test_near_duplicates_match_all_comparisons(documents, texts):
     sets = {}
     for i, text in texts:
