@@ -75,6 +75,35 @@ def test_short_lines_go_only_if_equal(spark):
     assert {r.doc_id: r.removed_lines for r in found} == {1: [], 2: [0, 3], 3: []}
 
 
+def test_long_lines_may_differ_in_one_word_of_ten(spark):
+    draw = random.Random(11)
+
+    def edited(line, n):
+        line = list(line)
+        for k, at in enumerate(sorted(draw.sample(range(len(line)), n), reverse=True)):
+            line[at : at + 1] = [[], ["new", line[at]], [f"other{at}"]][k % 3]
+        return line
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    lines = []
+    for size in (20, 21, 29, 30, 35, 50, 90, 140):
+        lines.append([f"w{draw.randrange(10**6)}" for _ in range(size)])
+        lines += [edited(lines[-1], n) for n in (size // 10, size // 10 + 1, size // 10 + 3)]
+    expected = {
+        i for i, a in enumerate(lines) if any(distance(a, b) <= max(len(a), len(b)) // 10 for b in lines[:i])
+    }
+    rows = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    found = line_dedup.drop_repeated_lines(rows).where("removed_lines = array(0)").collect()
+    assert len(expected) >= 8 and {r.doc_id for r in found} == expected
+
+
 def test_near_duplicates_match_all_comparisons(documents, texts):
     sets = {}
     for i, text in texts:
