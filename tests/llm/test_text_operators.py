@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from kadry.llm import byte_bpe, language_model, line_dedup, near_duplicates, quality_rules, resampling, toxicity
+from kadry.llm import attention, byte_bpe, language_model, line_dedup, near_duplicates, quality_rules, resampling, toxicity
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi".split()
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
@@ -145,6 +145,19 @@ def test_baseline_scores_are_exact(documents, texts):
         assert row.score < 0
 
 
+def test_classes_behind_subwords_are_counted_in_all_texts(spark, documents, texts):
+    with open(RANKS, "rb") as file:
+        ranks = spark.sparkContext.broadcast(file.read())
+    subwords = language_model.Subwords(ranks.value)
+    ids = [subwords.of(language_model.lower_words(text))[0] for _, text in texts]
+    vocabulary = attention.Vocabulary.from_counts(np.bincount(np.concatenate(ids), minlength=subwords.end + 1))
+    found = language_model.count_training_pairs(documents.select("text").repartition(5), vocabulary, ranks)
+    expected = np.zeros_like(found)
+    for own in ids:
+        np.add.at(expected, (np.append(attention.SLOTS - 1, vocabulary.slot[own[:-1]]), vocabulary.kind[own]), 1)
+    assert (found == expected).all()
+
+
 def test_greatest_values_are_found_exactly(spark):
     values = spark.range(500).selectExpr("cast(id % 97 as double) / 7 as v")
     expected = sorted((r.v for r in values.collect()), reverse=True)
