@@ -72,3 +72,10 @@ def replace_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Make ``df`` the whole content of the table at ``path``."""
     return replace_tables({path: df})[path]
+
+
+def open_table(path: str, start: DataFrame) -> DataFrame:
+    """The latest version of the table at ``path``, which is first written as
+    ``start`` if there is none: the way to a table that a job appends to."""
+    stored = current_table(start.sparkSession, path)
+    return replace_table(start, path) if stored is None else stored

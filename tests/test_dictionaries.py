@@ -205,3 +205,10 @@ def test_consolidated_ids_are_dense_and_references_stay_in_dump(spark, sf001):
     for r in s:
         if r.departmentId is not None:
             assert d[r.departmentId].dump_id == r.dump_id
+
+
+def test_dump_lines_are_parsed_without_a_shuffle(spark, sf0001, capsys):
+    rows, bad = dumps.build_man_names_from_dump(read_table(spark, sf0001, "dump_lines"))
+    for part in (rows, bad):
+        part.explain()
+        assert "Exchange" not in capsys.readouterr().out

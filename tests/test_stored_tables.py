@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kadry.plans import changes, dictionaries, generate, transfer
+from kadry.plans import changes, dictionaries, dumps, generate, transfer
 from kadry.session import work_folder
 from kadry.sources.stored import append_table, current_table, replace_table
 from kadry.sources.tables import read_table
@@ -51,6 +51,11 @@ def test_resumed_hiring_adds_nothing_twice(spark, sf0001):
         (dictionaries.load_first_names, "woman_names"),
         (dictionaries.load_surnames, "surnames"),
         (transfer.insert_staff_with_rejects, "personnels"),
+        (transfer.populate_company, "personnels"),
+        (dumps.load_man_names_from_dump, "man_names"),
+        (dumps.merge_dump_man_names, "man_names"),
+        (dumps.restore_tables_from_dump, "surnames"),
+        (dumps.consolidate_branch_dumps, "departments"),
     ],
     ids=lambda x: getattr(x, "__name__", x),
 )
