@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kadry.schemas import REFERENCES
+
 # Largest number of rows a lookup table may have to be broadcast by hint.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -35,3 +37,15 @@ def update_from_join(target: DataFrame, source: DataFrame, key: str, assignments
         for c in target.columns
     ]
     return joined.select(*out)
+
+
+def follow_merges(rows: DataFrame, table: str, merged: dict[str, DataFrame]) -> DataFrame:
+    """``rows`` of ``table`` with every reference to a merged row changed to
+    the row that was kept.  ``merged`` holds (Id, kept) for each table with
+    merged rows; all else stays."""
+    columns = rows.columns
+    for column, target in REFERENCES.get(table, {}).items():
+        if target in merged:
+            new = merged[target].select(F.col("Id").alias(column), F.col("kept").alias("_kept"))
+            rows = rows.join(new, column, "left").withColumn(column, F.coalesce("_kept", column)).select(*columns)
+    return rows

@@ -115,6 +115,12 @@ COLUMN_RULES: dict[str, dict[str, tuple[bool, int | None]]] = {
     "surnames": {"msurname": (True, 30), "wsurname": (True, 30)},
 }
 
+# The table whose Id a column refers to.
+REFERENCES: dict[str, dict[str, str]] = {
+    "personnels": {"departmentId": "departments"},
+    "departments": {"chiefId": "personnels"},
+}
+
 # Column defaults taken by an omitted column on insert.
 COLUMN_DEFAULTS: dict[str, dict[str, object]] = {
     "personnels": {"gender": "M"},
