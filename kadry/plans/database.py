@@ -99,7 +99,7 @@ def describe_database(spark: SparkSession, database: str) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
-def recreate_company_database(spark: SparkSession, data_dir: str, database: str = "trade_company", out_dir: str | None = None) -> DataFrame:
+def recreate_company_database(spark: SparkSession, data_dir: str, database: str = "company", out_dir: str | None = None) -> DataFrame:
     """Drop the company database and create it anew from the stored exports,
     each employee once; returns its columns as declared and filled."""
     tables = {name: read_table(spark, data_dir, name) for name in COMPANY_TABLES}
