@@ -49,3 +49,10 @@ def follow_merges(rows: DataFrame, table: str, merged: dict[str, DataFrame]) ->
             new = merged[target].select(F.col("Id").alias(column), F.col("kept").alias("_kept"))
             rows = rows.join(new, column, "left").withColumn(column, F.coalesce("_kept", column)).select(*columns)
     return rows
+
+
+def in_known_departments(groups: DataFrame, departments: DataFrame) -> DataFrame:
+    """Results per ``department_id``, without those of departments that don't
+    exist.  It comes after the grouping: staff joined to departments first would
+    bring a large department into one task."""
+    return groups.join(departments.select(F.col("Id").alias("department_id")), "department_id", "left_semi").select(*groups.columns)

@@ -19,7 +19,7 @@ from kadry import DEFAULT_AS_OF, DEFAULT_SEED
 from kadry.functions.dates import as_date
 from kadry.functions.draws import birth_date_draw, choice, draw, keep_with_probability
 from kadry.plans.audits import dictionary_forms
-from kadry.operators.joins import broadcast_if_small, update_from_join
+from kadry.operators.joins import broadcast_if_small, in_known_departments, update_from_join
 from kadry.operators.sampling import lookup, numbered, pick_per_group, sample_per_group
 from kadry.schemas import STAFF_COLUMNS
 from kadry.session import work_folder
@@ -130,14 +130,9 @@ def resume_hiring(
     return append_table(rows, path)
 
 
-def department_members(staff: DataFrame, departments: DataFrame) -> DataFrame:
-    """(departmentId, Id) of distinct staff in departments that exist."""
-    members = distinct_staff(staff.select("Id", "departmentId")).where(F.col("departmentId").isNotNull())
-    return members.join(departments.select(F.col("Id").alias("departmentId")), "departmentId", "left_semi")
-
-
 def build_appoint_chiefs(departments: DataFrame, staff: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    picks = pick_per_group(department_members(staff, departments), "departmentId", "Id", seed)
+    # Copies of a row and unknown departments don't change the picks, so nothing comes before the grouping.
+    picks = pick_per_group(staff.where("departmentId is not null"), "departmentId", "Id", seed)
     picks = picks.select(F.col("departmentId").alias("Id"), F.col("Id").alias("_chief"))
     out = update_from_join(departments, picks, "Id", {"chiefId": "_chief"})
     clash = out.where(F.col("chiefId").isNotNull()).groupBy("chiefId").count().where(F.col("count") > 1).first()
@@ -165,9 +160,9 @@ def sample_staff(spark: SparkSession, data_dir: str, fraction: float = 0.01, see
 
 def sample_per_department(spark: SparkSession, data_dir: str, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Up to ``k`` random employees of every department (the chief draw for k = 1)."""
-    members = department_members(read_table(spark, data_dir, "personnels"), read_table(spark, data_dir, "departments"))
-    chosen = sample_per_group(members, "departmentId", "Id", k, seed)
-    return chosen.select(F.col("departmentId").alias("department_id"), "Id")
+    members = distinct_staff(read_table(spark, data_dir, "personnels").select("Id", "departmentId")).where("departmentId is not null")
+    chosen = sample_per_group(members, "departmentId", "Id", k, seed).select(F.col("departmentId").alias("department_id"), "Id")
+    return in_known_departments(chosen, read_table(spark, data_dir, "departments"))
 
 
 def build_verify_generated_staff(staff, surnames, man_names, woman_names, departments, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from kadry import DEFAULT_AS_OF
 from kadry.functions.dates import age_band, age_in_years, as_date, birthday_in_year
 from kadry.functions.text import initial
+from kadry.operators.joins import in_known_departments
 from kadry.sources.tables import distinct_staff, read_table
 
 REPORT_COLUMNS = ("Id", "surname", "name", "patro", "age", "department", "Chief")
@@ -47,9 +48,10 @@ def departments_with_chief(departments: DataFrame, staff: DataFrame) -> DataFram
     )
 
 
-def report_rows(staff: DataFrame, departments: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """All report rows (unpaged) plus the department's ``chiefId``."""
-    depts = departments_with_chief(departments, staff)
+def report_rows(staff: DataFrame, departments: DataFrame, as_of=DEFAULT_AS_OF, chiefs: DataFrame | None = None) -> DataFrame:
+    """All report rows (unpaged) plus the department's ``chiefId``; chiefs are
+    looked up in ``staff``, or in ``chiefs`` when given."""
+    depts = departments_with_chief(departments, staff if chiefs is None else chiefs)
     joined = staff.join(depts, staff["departmentId"] == depts["_dept_id"], "inner")
     return joined.select(
         "Id",
@@ -71,38 +73,56 @@ def page(rows: DataFrame, offset: int, limit: int) -> DataFrame:
     return ordered.limit(max(limit, 0))
 
 
-def build_staff_report(staff, departments, as_of=DEFAULT_AS_OF, offset=150, limit=10) -> DataFrame:
-    rows = report_rows(staff, departments, as_of).select(*REPORT_COLUMNS)
-    return page(rows, offset, limit)
+def reported_ids(staff: DataFrame, departments: DataFrame, with_chiefs: bool = True) -> DataFrame:
+    """The Ids in the report, found from each employee's department alone."""
+    known = departments.select(F.col("Id").alias("departmentId"), "chiefId")
+    rows = staff.select("Id", "departmentId").join(known, "departmentId")
+    # A NULL chiefId makes the comparison NULL, so its department drops out whole.
+    return (rows if with_chiefs else rows.where("Id != chiefId")).select("Id").distinct()
+
+
+def rows_between(first: int | None, last: int | None, staff, departments, as_of=DEFAULT_AS_OF, with_chiefs=True) -> DataFrame:
+    """The report rows with Ids from ``first`` to ``last``, in that order.  The
+    scan reads only this range, and of all other staff only the chiefs."""
+    few = staff.where(F.col("Id").between(F.lit(first), F.lit(last))).distinct()
+    theirs = departments.join(few.select(F.col("departmentId").alias("Id")), "Id", "left_semi")
+    chiefs = chief_rows(staff.select("Id", "surname"), theirs).distinct()
+    rows = report_rows(few, theirs, as_of, chiefs)
+    return (rows if with_chiefs else rows.where("Id != chiefId")).select(*REPORT_COLUMNS).orderBy("Id")
+
+
+def build_staff_report(staff, departments, as_of=DEFAULT_AS_OF, offset=150, limit=10, with_chiefs=True) -> DataFrame:
+    """One page of the report.  Its first and last Id are found from two staff
+    columns; every reported row between them is on the page."""
+    ids = page(reported_ids(staff, departments, with_chiefs), offset, limit)
+    return rows_between(*ids.agg(F.min("Id"), F.max("Id")).first(), staff, departments, as_of, with_chiefs)
 
 
 def build_staff_report_without_chiefs(staff, departments, as_of=DEFAULT_AS_OF, offset=169, limit=10) -> DataFrame:
-    rows = report_rows(staff, departments, as_of)
-    # A NULL chiefId makes the comparison NULL, so its department drops out whole.
-    rows = rows.where(F.col("Id") != F.col("chiefId")).select(*REPORT_COLUMNS)
-    return page(rows, offset, limit)
+    return build_staff_report(staff, departments, as_of, offset, limit, with_chiefs=False)
 
 
-def _staff_and_departments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    staff = distinct_staff(read_table(spark, data_dir, "personnels"))
+def _staff_and_departments(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """Staff with ``Id`` and the given columns, each employee once, and the departments."""
+    staff = distinct_staff(read_table(spark, data_dir, "personnels").select("Id", *columns))
     return staff, read_table(spark, data_dir, "departments")
 
 
 def staff_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, offset=150, limit=10) -> DataFrame:
     """One page of the company report in employee Id order."""
-    staff, departments = _staff_and_departments(spark, data_dir)
+    staff, departments = (read_table(spark, data_dir, name) for name in ("personnels", "departments"))
     return build_staff_report(staff, departments, as_of, offset, limit)
 
 
 def staff_report_without_chiefs(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, offset=169, limit=10) -> DataFrame:
     """The report page with each department's own chief left out."""
-    staff, departments = _staff_and_departments(spark, data_dir)
+    staff, departments = (read_table(spark, data_dir, name) for name in ("personnels", "departments"))
     return build_staff_report_without_chiefs(staff, departments, as_of, offset, limit)
 
 
 def staff_directory(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The full, unpaged report: every employee of a known department."""
-    staff, departments = _staff_and_departments(spark, data_dir)
+    staff, departments = _staff_and_departments(spark, data_dir, "birthDate", "surname", "name", "patronymic", "departmentId")
     return report_rows(staff, departments, as_of).select(*REPORT_COLUMNS)
 
 
@@ -141,7 +161,7 @@ def build_department_chiefs(staff: DataFrame, departments: DataFrame, as_of=DEFA
 def department_chiefs(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per department: its chief's surname, initials and age, headcount, and
     whether the chief works there."""
-    staff, departments = _staff_and_departments(spark, data_dir)
+    staff, departments = _staff_and_departments(spark, data_dir, "birthDate", "surname", "name", "patronymic", "departmentId")
     return build_department_chiefs(staff, departments, as_of)
 
 
@@ -175,7 +195,7 @@ def build_department_headcount(staff: DataFrame, departments: DataFrame, as_of=D
 
 def department_headcount(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Headcount per department split by gender, with the average age."""
-    staff, departments = _staff_and_departments(spark, data_dir)
+    staff, departments = _staff_and_departments(spark, data_dir, "birthDate", "gender", "departmentId")
     return build_department_headcount(staff, departments, as_of)
 
 
@@ -216,13 +236,13 @@ def build_department_age_stats(staff: DataFrame, departments: DataFrame, as_of=D
 
 def department_age_stats(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Exact youngest, oldest and median age per department with staff."""
-    staff, departments = _staff_and_departments(spark, data_dir)
+    staff, departments = _staff_and_departments(spark, data_dir, "birthDate", "departmentId")
     return build_department_age_stats(staff, departments, as_of)
 
 
 def age_histogram(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Company-wide number of employees at each age in full years."""
-    staff = distinct_staff(read_table(spark, data_dir, "personnels"))
+    staff = distinct_staff(read_table(spark, data_dir, "personnels").select("Id", "birthDate"))
     return staff.groupBy(age_in_years("birthDate", as_of).alias("age")).agg(
         F.count(F.lit(1)).cast("long").alias("staff")
     )
@@ -230,7 +250,7 @@ def age_histogram(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Da
 
 def age_band_matrix(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Staff counts by stored department id and ten-year age band."""
-    staff = distinct_staff(read_table(spark, data_dir, "personnels"))
+    staff = distinct_staff(read_table(spark, data_dir, "personnels").select("Id", "birthDate", "departmentId"))
     return staff.groupBy(
         F.col("departmentId").alias("department_id"),
         age_band(age_in_years("birthDate", as_of)).alias("band"),
@@ -282,11 +302,11 @@ def round_birthdays(spark: SparkSession, data_dir: str, year: int = 2019) -> Dat
 
 
 def build_oldest_and_youngest(staff: DataFrame, departments: DataFrame) -> DataFrame:
-    known = departments.select(F.col("Id").alias("departmentId"))
-    members = staff.where(F.col("departmentId").isNotNull()).join(known, "departmentId", "left_semi")
-    extremes = members.groupBy("departmentId").agg(
+    members = staff.where("departmentId is not null").select("Id", "departmentId", "birthDate")
+    extremes = members.groupBy(F.col("departmentId").alias("department_id")).agg(
         F.min("birthDate").alias("oldest"), F.max("birthDate").alias("youngest")
     )
+    extremes = in_known_departments(extremes, departments).withColumnRenamed("department_id", "departmentId")
     # One row per (department, extreme date), then an equi-join on both keys,
     # which spreads even a very large department over many tasks.
     targets = extremes.select(
@@ -298,32 +318,30 @@ def build_oldest_and_youngest(staff: DataFrame, departments: DataFrame) -> DataF
             )
         ).alias("t"),
     ).select("departmentId", "t.which", "t.birthDate")
-    return members.select("Id", "departmentId", "birthDate").join(targets, ["departmentId", "birthDate"]).select(
+    return members.join(targets, ["departmentId", "birthDate"]).select(
         F.col("departmentId").alias("department_id"), "which", "Id", "birthDate"
     )
 
 
 def oldest_and_youngest_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oldest and youngest employees of each department, ties kept."""
-    staff, departments = _staff_and_departments(spark, data_dir)
+    staff, departments = _staff_and_departments(spark, data_dir, "birthDate", "departmentId")
     return build_oldest_and_youngest(staff, departments)
 
 
 def build_ambiguous_initials(staff: DataFrame, departments: DataFrame) -> DataFrame:
-    known = departments.select(F.col("Id").alias("departmentId"))
-    members = staff.where(F.col("departmentId").isNotNull()).join(known, "departmentId", "left_semi")
-    groups = members.groupBy(
+    groups = staff.where("departmentId is not null").groupBy(
         F.col("departmentId").alias("department_id"),
         "surname",
         initial("name").alias("name"),
         initial("patronymic").alias("patro"),
     ).agg(F.count(F.lit(1)).alias("staff"), F.sort_array(F.collect_list("Id")).alias("ids"))
-    return groups.where(F.col("staff") >= 2)
+    return in_known_departments(groups.where("staff >= 2"), departments)
 
 
 def ambiguous_initials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Colleagues of one department with the same surname and initials."""
-    staff, departments = _staff_and_departments(spark, data_dir)
+    staff, departments = _staff_and_departments(spark, data_dir, "surname", "name", "patronymic", "departmentId")
     return build_ambiguous_initials(staff, departments)
 
 
