@@ -14,12 +14,13 @@ Texts that are null or empty have no tokens.  Special tokens are ordinary text.
 from __future__ import annotations
 
 import base64
+import gc
 import heapq
 import os
 from array import array
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +34,16 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Longest piece that is merged in a matrix.
 MATRIX_BYTES = 256
-#: Pieces whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_PIECES = 150_000
+#: Words in the younger generation before it becomes the older one.
+REMEMBERED_WORDS = 120_000
 #: From this length on, a text is split and encoded part by part.
 LONG_TEXT = 2_000_000
 PIECES_AT_ONCE = 500_000
 #: Rows of one matrix.
 MATRIX_ROWS = 16_384
 
+#: Marks that are a piece of their own behind letters.
+_MARKS = frozenset(".,;:!?")
 _NO_RANK = np.int32(2**31 - 1)
 
 
@@ -92,8 +95,8 @@ class Encoding:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(SPLIT_PATTERN)
         self.blanks = regex.compile(r"\s\s")
-        self.known: dict[str, bytes] = {}
         self.words: dict[str | tuple[str], bytes] = {}
+        self.older: dict[str | tuple[str], bytes] = {}
 
     @cached_property
     def byte_ids(self) -> np.ndarray:
@@ -111,56 +114,80 @@ class Encoding:
                     ranks.append(rank)
         return _PairRanks(np.array(keys, np.int64), np.array(ranks, np.int32))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The token ids of each text as little-endian unsigned 32-bit integers.
+    def _split_word(self, word: str | tuple[str]) -> list[str]:
+        """The pieces of a word with its space; letters alone, or with one mark
+        behind them, need no pattern."""
+        if isinstance(word, tuple):
+            return self.split.findall(word[0])
+        if word.isalpha():
+            return [" " + word]
+        if word[-1:] in _MARKS and word[:-1].isalpha():
+            return [" " + word[:-1], word[-1]]
+        return self.split.findall(" " + word)
+
+    def _words_of(self, texts: list[str]) -> list[list | None]:
+        """Each text's words, whose ids are then in ``self.words``; None where
+        blanks meet or the text is long.
 
         Where no two blanks meet, no piece crosses from a character into a
         following space, so such a text falls into words that start with their
-        space, and every distinct word is split and merged once."""
-        if max(len(self.words), len(self.known)) > REMEMBERED_PIECES:
-            self.words.clear()
-            self.known.clear()
+        space, and every distinct word is split and merged once.  Words are
+        remembered in two generations: those met again move to the younger one
+        before the older is forgotten."""
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words, self.older = {}, self.words
         words = [text.split(" ") if len(text) < LONG_TEXT and not self.blanks.search(text) else None for text in texts]
         # The first word has no space before it: it is kept under a mark that no other word has.
-        for text, own in zip(texts, words):
+        for own in words:
             if own:
                 own[0] = (own[0],)
-        new = [word for word in set().union(*filter(None, words)) if word not in self.words]
-        pieces = [self.split.findall(word[0] if isinstance(word, tuple) else " " + word) for word in new]
-        self._merge(set().union(*pieces) - self.known.keys())
-        for word, own in zip(new, pieces):
-            self.words[word] = b"".join(map(self.known.__getitem__, own))
-        return [
-            b"".join(map(self.words.__getitem__, own)) if own else self._encode_whole(text) for text, own in zip(texts, words)
-        ]
-
-    def _encode_whole(self, text: str) -> bytes:
-        matches, parts = self.split.finditer(text), []
+        missing = set().union(*filter(None, words)).difference(self.words)
+        new = missing.difference(self.older)
+        self.words.update((word, self.older[word]) for word in missing - new)
+        pieces = {word: self._split_word(word) for word in new}
+        known = self._merge(set(chain.from_iterable(pieces.values())))
+        for word, own in pieces.items():
+            self.words[word] = known[own[0]] if len(own) == 1 else b"".join(map(known.__getitem__, own))
+        return words
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The token ids of each text as little-endian unsigned 32-bit integers."""
+        words, of_word = self._words_of(texts), self.words.__getitem__
+        return [b"".join(map(of_word, own)) if own else b"".join(self._parts(text)) for text, own in zip(texts, words)]
+
+    def count(self, texts: list[str]) -> list[int]:
+        """The number of tokens of each text, without listing them."""
+        words, of_word = self._words_of(texts), self.words.__getitem__
+        return [sum(map(len, map(of_word, own) if own else self._parts(text))) // 4 for text, own in zip(texts, words)]
+
+    def _parts(self, text: str) -> Iterator[bytes]:
+        """The token ids of a text part by part."""
+        matches = self.split.finditer(text)
         while pieces := [m.group() for m in islice(matches, PIECES_AT_ONCE)]:
-            self._merge(set(pieces) - self.known.keys())
-            parts.append(b"".join(map(self.known.__getitem__, pieces)))
-            if len(self.known) > REMEMBERED_PIECES:
-                self.known.clear()
-        return b"".join(parts)
+            known = self._merge(set(pieces))
+            yield b"".join(map(known.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
-    def _merge(self, pieces: set[str]) -> None:
+    def _merge(self, pieces: set[str]) -> dict[str, bytes]:
+        """The token ids of each piece."""
+        known: dict[str, bytes] = {}
         by_width: dict[int, list[tuple[str, bytes]]] = {}
         for piece in pieces:
             raw = piece.encode()
             if (whole := self.ranks.get(raw)) is not None:
-                self.known[piece] = whole.to_bytes(4, "little")
+                known[piece] = whole.to_bytes(4, "little")
             elif len(raw) > MATRIX_BYTES:
-                self.known[piece] = np.array(self._merge_long(raw), "<u4").tobytes()
+                known[piece] = np.array(self._merge_long(raw), "<u4").tobytes()
             else:
                 by_width.setdefault(max(4, 1 << (len(raw) - 1).bit_length()), []).append((piece, raw))
         for width, rows in by_width.items():
             for start in range(0, len(rows), MATRIX_ROWS):
-                self._merge_matrix(rows[start : start + MATRIX_ROWS], width)
+                self._merge_matrix(rows[start : start + MATRIX_ROWS], width, known)
+        return known
 
-    def _merge_matrix(self, rows: list[tuple[str, bytes]], width: int) -> None:
+    def _merge_matrix(self, rows: list[tuple[str, bytes]], width: int, known: dict[str, bytes]) -> None:
         lengths = np.array([len(raw) for _, raw in rows])
         raw = np.frombuffer(b"".join(raw.ljust(width, b"\0") for _, raw in rows), np.uint8).reshape(-1, width)
         columns = np.arange(width)
@@ -176,7 +203,7 @@ class Encoding:
             if done.any():
                 merged, step = ids[done].astype("<u4").tobytes(), 4 * ids.shape[1]
                 for i, (place, n) in enumerate(zip(places[done].tolist(), lengths[done].tolist())):
-                    self.known[rows[place][0]] = merged[i * step : i * step + 4 * n]
+                    known[rows[place][0]] = merged[i * step : i * step + 4 * n]
                 keep = ~done
                 places, ids, ranks, lengths, at, least = places[keep], ids[keep], ranks[keep], lengths[keep], at[keep], least[keep]
                 every = np.arange(len(places))
@@ -231,6 +258,8 @@ def _encoding(shared) -> Encoding:
     """The worker's own encoding of a shared rank file, built once."""
     key = hash(shared.value)
     if key not in _ENCODINGS:
+        # Millions of short lists of words, none in a cycle, would set off the collector again and again.
+        gc.set_threshold(1_000_000)
         _ENCODINGS[key] = Encoding(shared.value)
     return _ENCODINGS[key]
 
@@ -248,9 +277,9 @@ def _slices(texts: pa.Array, limit: int = 1_000_000) -> Iterator[list[str]]:
 
 
 def tokenizer_columns(spark: SparkSession, rank_path: str):
-    """Two functions on columns, for the vocabulary in ``rank_path``: text to
-    token ids (binary, little-endian unsigned 32-bit integers; null as empty)
-    and such ids back to the bytes of the text.  The rank file, whose size
+    """Three functions on columns, for the vocabulary in ``rank_path``: text to
+    token ids (binary, little-endian unsigned 32-bit integers; null as empty),
+    such ids back to the bytes of the text, and text to its number of tokens.  The rank file, whose size
     doesn't depend on the data, is sent to every executor."""
     with open(rank_path, "rb") as file:
         shared = spark.sparkContext.broadcast(file.read())
@@ -270,7 +299,13 @@ def tokenizer_columns(spark: SparkSession, rank_path: str):
         for ids in batches:
             yield pa.array([encoding.decode(x.as_py() or b"") for x in ids], pa.binary())
 
-    return encode, decode
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoding = _encoding(shared)
+        for texts in batches:
+            yield pa.array([n for some in _slices(texts) for n in encoding.count(some)], pa.int64())
+
+    return encode, decode, count
 
 
 def encode(df: DataFrame, rank_path: str, text: str = "text", to: str = "token_ids") -> DataFrame:

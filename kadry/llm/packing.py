@@ -133,8 +133,8 @@ def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def tokens_and_end(spark: SparkSession, text: str = "text", tokenizer_dir: str | None = None) -> Column:
     """Length of a text in tokens of the byte-level vocabulary, and one for the mark at its end."""
     rank_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
-    encode, _ = byte_bpe.tokenizer_columns(spark, rank_path)
-    return byte_bpe.token_count(encode(F.col(text))) + 1
+    _, _, count = byte_bpe.tokenizer_columns(spark, rank_path)
+    return count(F.col(text)) + 1
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
