@@ -98,7 +98,8 @@ def ledger(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
 
 def where_good(df: DataFrame, text: str = "text", policy: str = CURRENT_POLICY) -> DataFrame:
     """The rows of ``df`` that break no rule of the policy."""
-    return _with_measures(df, text).where(~failed(policy, "_failures") & (F.col("_row") >= 0)).select(*df.columns)
+    rows = _with_measures(df.select(F.struct("*").alias("_given"), F.col(text).alias("_raw")), "_raw")
+    return rows.where(~failed(policy, "_failures") & (F.col("_row") >= 0)).select("_given.*")
 
 
 def ablations(rows: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:

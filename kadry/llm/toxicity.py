@@ -202,7 +202,8 @@ def learn(documents: DataFrame, labels: DataFrame) -> Model:
             weight = math.log((t + 0.5) / (n_toxic + 1)) - math.log((c + 0.5) / (n_clean + 1))
             if weight > 1.5:
                 insults[stem] = weight
-    measured = np.array([list(r) for r in rows.select(_evidence(insults, rows.sparkSession)("text").alias("e"), "toxic").select("e.*", "toxic").collect()])
+    found = rows.select(_evidence(insults, rows.sparkSession)("text").alias("e"), "toxic").select("e.*", "toxic").collect()
+    measured = np.array(found, float).reshape(-1, 4)  # also without any row
     rows.unpersist()
     toxic = measured[:, 3]
     return Model(insults, _fit_curve(measured[:, :3], toxic, np.where(toxic == 1, 1 / chance[1], 1 / chance[0])))
