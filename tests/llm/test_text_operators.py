@@ -104,6 +104,40 @@ def test_long_lines_may_differ_in_one_word_of_ten(spark):
     assert len(expected) >= 8 and {r.doc_id for r in found} == expected
 
 
+def test_near_copies_behind_a_shared_passage_are_found(spark):
+    draw = random.Random(7)
+    passage = [f"shared{k}" for k in range(12)]
+    lines = [passage + [f"w{draw.randrange(10**6)}" for _ in range(8)] for _ in range(400)]
+    for line in lines[:400]:
+        copy = list(line)
+        for at in draw.sample(range(20), 2):
+            copy[at] = f"new{draw.randrange(10**6)}"
+        lines.append(copy)
+    rows = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    found = {r.doc_id for r in line_dedup.drop_repeated_lines(rows).where("removed_lines = array(0)").collect()}
+    assert found <= set(range(400, 800)) and len(found) >= 396
+
+
+def test_many_near_copies_of_one_line_leave_the_earliest(spark):
+    draw = random.Random(8)
+    line = [f"w{k}" for k in range(40)]
+    rows = [(0, " ".join(line))]
+    for i in range(1, 600):
+        copy = list(line)
+        for at in draw.sample(range(40), 2):
+            copy[at] = f"new{draw.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r.doc_id for r in found.where("removed_lines = array()").collect()] == [0]
+
+
+def test_lines_of_many_thousand_words_are_compared(spark):
+    line = [f"w{k}" for k in range(20_000)]
+    rows = [(1, " ".join(line)), (2, " ".join(line[:9_000] + ["new"] + line[9_003:]))]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.removed_lines for r in found} == {1: [], 2: [0]}
+
+
 def test_near_duplicates_match_all_comparisons(documents, texts):
     sets = {}
     for i, text in texts:
