@@ -6,11 +6,13 @@ are.  Classes that agree in a band of MinHash values are compared by odd
 sketches: the least shingle of each of ``BINS`` hash bins sets or clears one bit
 of a bitmap, so the number of bits in which two bitmaps differ tells how many
 samples differ, most precisely when few do.  Pairs whose estimate lies clearly
-below the limit go; surely similar classes of a band are only linked to a
-spanning tree; links are confirmed on the full sets.
+below the limit go; the others are confirmed on their full sets, unless links
+found before already join them.
 
 A band with many classes is cut into blocks of bounded size that meet in pairs
-as bitmaps inside tasks, so no list of all pairs is ever made.
+inside tasks, first as bitmaps and then, for classes that have a likely partner,
+as full sets.  A block gives only the links of a spanning forest, so no list of
+pairs is ever made.
 
 A text with fewer than five words is one shingle.  Texts without words (null,
 empty, blank) have none and are linked with nothing.  Rows without a key are
@@ -34,8 +36,8 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 16, 4
 #: Samples and bits of an odd sketch.
 BINS, BITS = 1_024, 2_048
-#: Classes of a band compared in one task.
-BLOCK = 1_024
+#: Classes of a band compared in one task, and about how many shingles they may have.
+BLOCK, BLOCK_SHINGLES = 1_024, 4_000_000
 #: Standard errors by which an estimate must miss the limit.
 ERRORS = 4
 
@@ -107,41 +109,33 @@ def estimates(samples: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, i: s
     return similarity, np.sqrt(spread / np.maximum(bins, 1))
 
 
-def _candidates(members: DataFrame, limit: float) -> DataFrame:
-    """Pairs of a band that may reach the limit, for ``members`` (``band``,
-    ``block``, ``id``, ``n``, ``samples``, ``sketch``)."""
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("id")
-        ids = table.column("id").to_pylist()
-        sizes, samples = table.column("n").to_numpy(), table.column("samples").to_numpy().astype(np.int64)
-        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
-        tree = np.arange(len(ids))
-        found: list[tuple[int, int]] = []
-        unsure: list[np.ndarray] = []
-        for start in range(0, len(ids), 32):
-            similarity, error = estimates(samples, sizes, sketches, slice(start, start + 32))
-            own = np.arange(start, start + len(similarity))[:, None]
-            open_ = (np.arange(len(ids)) > own) & (similarity + ERRORS * error + 0.01 >= limit)
-            sure = open_ & (similarity - ERRORS * error - 0.01 >= limit)
-            for row in np.flatnonzero(sure.any(1)):
-                for other in np.flatnonzero(sure[row] & (tree != tree[start + row])):
-                    a, b = tree[start + row], tree[other]
-                    if a != b:
-                        found.append((start + row, other))
-                        tree[tree == max(a, b)] = min(a, b)
-            unsure.append(np.argwhere(open_ & ~sure) + (start, 0))
-        rest = np.concatenate(unsure)
-        found += map(tuple, rest[tree[rest[:, 0]] != tree[rest[:, 1]]])
-        kind = table.schema.field("id").type
-        return pa.table({"a": pa.array([ids[a] for a, _ in found], kind), "b": pa.array([ids[b] for _, b in found], kind)})
-
-    kind = members.schema["id"].dataType.simpleString()
-    return members.groupBy("band", "block").applyInArrow(compare, f"a {kind}, b {kind}").distinct()
-
-
-def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets reach the limit."""
+def _open_pairs(table: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows of a block, each with the later rows that may reach the limit, the
+    likeliest first.  A pair that agrees in several bands is left to one of them."""
+    sizes, samples = table.column("n").to_numpy(), table.column("samples").to_numpy().astype(np.int64)
+    sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(sizes), -1)
+    bands = np.array(table.column("bands").to_pylist(), np.int64)
+    place = int(np.argmax(bands[0] == table.column("band")[0].as_py()))
+    for start in range(0, len(sizes), 32):
+        similarity, error = estimates(samples, sizes, sketches, slice(start, start + 32))
+        for i, (like, spread) in enumerate(zip(similarity, error), start):
+            near = 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
+            others = np.flatnonzero(near & (like + ERRORS * spread + 0.01 >= percent / 100))
+            others = others[others > i]
+            others = others[~(bands[others, :place] == bands[i, :place]).any(1)]
+            if len(others):
+                yield i, others[np.argsort(-like[others], kind="stable")]
+
+
+def _links(members: DataFrame, features: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join the documents of each block (``members``:
+    ``band``, ``block``, ``id``) whose full sets reach the limit."""
+
+    def with_partners(table: pa.Table) -> pa.Table:
+        met = np.zeros(len(table), bool)
+        for i, others in _open_pairs(table, percent):
+            met[i] = met[others] = True
+        return table.select(["band", "block", "id"]).filter(pa.array(met))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -149,20 +143,27 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFram
             found = [shingles(text.as_py(), hashes).tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "shingles"])
 
-    @F.arrow_udf("boolean")
-    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        found = []
-        for x, y in zip(a, b):
-            x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            found.append(100 * both >= percent * (len(x) + len(y) - both))
-        return pa.array(found, pa.bool_())
+    def tree(table: pa.Table) -> pa.Table:
+        full = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("shingles")]
+        root, found = np.arange(len(full)), []
+        for i, others in _open_pairs(table, percent):
+            for other in others:
+                if root[i] != root[other]:
+                    both = len(np.intersect1d(full[i], full[other], assume_unique=True))
+                    if 100 * both >= percent * (len(full[i]) + len(full[other]) - both):
+                        found.append((i, other))
+                        root[root == root[other]] = root[i]
+        ids = table.column("id")
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": ids.take(pa.array(a)), "b": ids.take(pa.array(b))})
 
-    kind = documents.schema["id"].dataType.simpleString()
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    full = cut_lineage(documents.join(needed, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(sets, f"id {kind}, shingles binary"))
-    sides = (full.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab")
-    return pairs.join(next(sides), "a").join(next(sides), "b").where(similar("set_a", "set_b")).select("a", "b")
+    kind = members.schema["id"].dataType.simpleString()
+    blocks = members.join(features, "id").groupBy("band", "block")
+    open_ = cut_lineage(blocks.applyInArrow(with_partners, f"band long, block string, id {kind}"))
+    needed = documents.join(open_.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    full = cut_lineage(needed.mapInArrow(sets, f"id {kind}, shingles binary"))
+    blocks = open_.join(features, "id").join(full, "id").groupBy("band", "block")
+    return blocks.applyInArrow(tree, f"a {kind}, b {kind}")
 
 
 def near_duplicates(df: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -175,15 +176,16 @@ def near_duplicates(df: DataFrame, percent: int = 80, key: str = "doc_id", text:
     classes = cut_lineage(rows.where("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("first")))
     distinct = rows.join(classes, same).where("id = first").dropDuplicates(["id"])
 
-    bands = distinct.select("id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"), F.count("*").alias("m")).where("m > 1")
+    bands = distinct.select("id", "n", F.explode("bands").alias("band"))
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    shared = bands.groupBy("band").agg(F.count("*").alias("m"), parts.alias("parts")).where("m > 1")
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     members = bands.join(shared, "band").withColumn("part", part)
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    members = members.select("id", "band", F.array(F.least("part", "other"), F.greatest("part", "other")).alias("block"))
-    pairs = cut_lineage(_candidates(members.join(distinct.select("id", "n", "samples", "sketch"), "id"), percent / 100))
+    members = members.select("id", "band", F.concat_ws("-", F.least("part", "other"), F.greatest("part", "other")).alias("block"))
+    features = distinct.select("id", "n", "samples", "sketch", "bands")
 
-    linked = connected_components(_confirmed(pairs, documents, percent))
+    linked = connected_components(_links(members, features, documents, percent))
     groups = classes.join(linked, F.col("first") == F.col("node"), "left").select(*same, F.coalesce("component", "first").alias("component"))
     found = rows.select("id", *same).join(groups, same, "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))

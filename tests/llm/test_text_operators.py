@@ -154,6 +154,28 @@ def test_near_duplicates_match_all_comparisons(documents, texts):
         assert row.kept == (row.component_id == row.doc_id)
 
 
+def test_a_large_group_gives_no_more_links_than_documents(spark, monkeypatch):
+    draw = random.Random(9)
+    base, rows = [f"w{k}" for k in range(200)], []
+    for i in range(300):
+        copy = list(base)
+        for at in draw.sample(range(200), draw.randint(1, 6)):
+            copy[at] = f"new{draw.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+    sets = [{tuple(own[k : k + 5]) for k in range(196)} for own in (text.split() for _, text in rows)]
+    component = list(range(300))
+    for a in range(300):
+        for b in range(a):
+            if component[a] != component[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                old, new = max(component[a], component[b]), min(component[a], component[b])
+                component = [new if c == old else c for c in component]
+    counts, components = [], near_duplicates.connected_components
+    monkeypatch.setattr(near_duplicates, "connected_components", lambda links: counts.append(links.count()) or components(links))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(component))
+    assert counts[0] <= near_duplicates.BANDS * 300
+
+
 def test_quality_measures_match_plain_counts(documents, texts):
     by_id = dict(texts)
     for row in quality_rules.keep_good(documents).collect():
