@@ -35,7 +35,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kadry.llm.tables import stored
@@ -45,15 +45,14 @@ MIN_WORDS = 5
 WORDS_PER_EDIT = 10
 #: Fewest words of a line that can be two edits away from another.
 LONG = 2 * WORDS_PER_EDIT - 2
-#: Parts of a group of lines, each of which names two lines to compare the others with.
-PARTS = 4
-#: Counters of runs of words; several runs share one.
-COUNTERS = 2**17
-
-#: The line's words with one space between them.  Most lines are so already.
-_PLAIN = r"""
-if(contains(_line, '  ') or contains(_line, '\t') or contains(_line, '\r') or contains(_line, '\u000B') or contains(_line, '\u000C'),
-   array_join(array_remove(split(translate(_line, '\t\n\u000B\u000C\r', '     '), ' '), ''), ' '), trim(_line))
+#: Counters of words; several words share one.
+COUNTERS = 2**15
+
+#: The text's lines, each as its words with one space between them.  Most lines are so already.
+_LINES = r"""
+transform(split(_text, '\n'), _line ->
+    if(contains(_line, '  ') or contains(_line, '\t') or contains(_line, '\r') or contains(_line, '\u000B') or contains(_line, '\u000C'),
+       array_join(array_remove(split(translate(_line, '\t\n\u000B\u000C\r', '     '), ' '), ''), ' '), trim(_line)))
 """
 #: First and second half as they are, and as they are in a line with one word less.
 _HALVES = """
@@ -89,95 +88,74 @@ concat(
 )
 """
 #: Words as single characters, so that an edit distance over characters counts
-#: words.  Two different words rarely get the same character, and hardly ever in
-#: both of two such texts.
+#: words.  Two different words get the same one of 983,040 characters hardly ever.
 _AS_CHARACTERS = """
-transform(array(1, 2), seed -> decode(unhex(array_join(
-    transform(_words, word -> hex(4096 + pmod(xxhash64(word, seed), 51200))), '')), 'UTF-16BE'))
+decode(unhex(concat('000', array_join(
+    transform(_words, word -> hex(65536 + pmod(xxhash64(word), 983040))), '000'))), 'UTF-32')
 """
 
 
-#: Hashes of all runs of three words.
-_RUNS = """
-flatten(transform(array(transform(_words, word -> xxhash64(word))), own ->
-    transform(slice(own, 1, size(own) - 2), (x, i) -> xxhash64(x, get(own, i + 1), get(own, i + 2)))))
-"""
-
-
-def _rarest_runs(lines: DataFrame) -> Column:
-    """The runs of ``_words`` by which a long line meets others, rarest first."""
-    counters = lines.select(F.explode(F.expr(_RUNS)).alias("run")).groupBy(F.expr(f"int(pmod(run, {COUNTERS}))").alias("place")).count()
-    rarity = bytearray(COUNTERS)
+def _rarest_pairs(lines: DataFrame) -> Column:
+    """The pairs of neighbours in ``_words`` by which a long line meets others, rarest words first."""
+    words = lines.select(F.explode("_words").alias("word"))
+    counters = words.groupBy(F.expr(f"int(xxhash64(word) & {COUNTERS - 1})").alias("place")).count()
+    rarity = [0] * COUNTERS
     for place, n in counters.collect():  # at most one row a counter
-        rarity[place] = min(int(3 * math.log2(n + 1)), 127)
+        rarity[place] = min(int(2 * math.log2(n + 1)), 63)
+    ranks = F.split(F.lit(",".join(map(str, rarity))), ",").cast("array<int>")
 
-    def ranked(run: Column) -> Column:
-        place = F.pmod(run, F.lit(COUNTERS)).cast("int") + 1
-        rank = F.ascii(F.substring(F.lit(bytes(rarity)), place, F.lit(1)).cast("string")).cast("long")
-        return F.shiftleft(rank, 56).bitwiseOR(run.bitwiseAND(F.lit(2**56 - 1)))
+    def paired(a: Column, b: Column) -> Column:
+        rank = [F.get(ranks, own.bitwiseAND(F.lit(COUNTERS - 1)).cast("int")) for own in (a, b)]
+        return F.shiftleft((rank[0] + rank[1]).cast("long"), 56) + F.shiftrightunsigned(a.bitwiseXOR(F.shiftleft(b, 1)), 8)
 
+    # The array in the array binds the words' hashes, which are needed twice.
+    own = F.array(F.transform("_words", lambda word: F.xxhash64(word)))
+    pairs = F.flatten(F.transform(own, lambda x: F.zip_with(F.slice(x, 1, F.size(x) - 1), F.slice(x, 2, F.size(x) - 1), paired)))
     # The other line may be longer and so allow more edits than this one.
     edits = F.expr(f"size(_words) div {WORDS_PER_EDIT - 1}").cast("int")
-    return F.array_distinct(F.slice(F.sort_array(F.transform(F.expr(_RUNS), ranked)), F.lit(1), 3 * edits + 1))
+    return F.array_distinct(F.slice(F.sort_array(pairs), F.lit(1), 2 * edits + 1))
 
 
 def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of lines that are few enough edits apart."""
-    sides = [texts.select(F.col("id").alias(side), F.col("own").alias(f"own_{side}")) for side in "ab"]
-    both = pairs.join(sides[0], "a").join(sides[1], "b")
-    both = both.withColumn("allowed", F.expr(f"int(greatest(length(own_a[0]), length(own_b[0])) div {WORDS_PER_EDIT})"))
-    same = " and ".join(f"levenshtein(own_a[{i}], own_b[{i}], allowed) >= 0" for i in (0, 1))
-    return both.where(f"allowed > 1 and abs(length(own_a[0]) - length(own_b[0])) <= allowed and {same}").select("a", "b")
+    """The lines ``id`` that are few enough edits apart from the line ``other``."""
+    both = pairs.join(texts.select("id", "own"), "id").join(texts.select(F.col("id").alias("other"), F.col("own").alias("own_other")), "other")
+    allowed = f"int(greatest(length(own), length(own_other)) div {WORDS_PER_EDIT})"
+    return both.where(f"levenshtein(own, own_other, {allowed}) >= 0").select("id").distinct()
 
 
 def _edited_long_lines(lines: DataFrame) -> DataFrame:
     """Places ``at`` of the long lines that repeat an earlier one up to two or more edited words."""
     # A line's own hash names it, so that exact repeats count as one line here.
-    named = lines.withColumn("id", F.xxhash64("_line"))
-    words = named.select("id", F.split("_plain", " ").alias("_words")).where(F.size("_words") >= LONG)
-    keyed = stored(words.select("id", _rarest_runs(words).alias("keys")))
-    keys = keyed.select("id", F.explode("keys").alias("key"))
-    # Most keys belong to one line only; what is left of the others is small enough to look up.
-    shared = stored(keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key"))
-    keys = stored(keys.join(shared, "key", "left_semi").distinct())
-    part = F.pmod(F.xxhash64("id", "key"), F.lit(PARTS))
-    ends = [end(F.when(part == i, F.col("id"))).alias(f"{end.__name__}_{i}") for i in range(PARTS) for end in (F.min, F.max)]
-    names = [f"{end}_{i}" for i in range(PARTS) for end in ("min", "max")]
-    some = F.expr(f"array_distinct(array_compact(array({', '.join(names)})))")
-    groups = stored(keys.groupBy("key").agg(*ends).select("key", some.alias("some")))
-
-    within = groups.select(F.explode("some").alias("a"), "some").select("a", F.explode("some").alias("b"))
-    # Groups with a part of three lines or more also have lines that aren't among the named ones.
-    large = groups.where("size(some) > 2")
-    others = keys.join(large, "key").where("not array_contains(some, id)").select(F.col("id").alias("a"), F.explode("some").alias("b"))
-    pairs = within.union(others).where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = stored(pairs.distinct())
-
-    needed = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
-    met = named.join(needed, "id", "left_semi").select("id", "at", F.split("_plain", " ").alias("_words"))
-    met = stored(met.groupBy("id", "_words").agg(F.min("at").alias("first")).select("id", "first", F.expr(_AS_CHARACTERS).alias("own")))
-    firsts, texts = met.select("id", "first"), met.select("id", "own")
-
-    def with_earliest(links: DataFrame) -> DataFrame:
-        """The earliest line that each line is like."""
-        both = links.union(links.select("b", "a")).join(firsts.withColumnRenamed("id", "b"), "b")
-        return both.groupBy("a").agg(F.min(F.struct("first", "b")).alias("least"))
-
-    links = stored(_alike(pairs, texts))
-    # Lines that are like the same line may be like the earliest of them, too.
-    both = links.union(links.select("b", "a"))
-    further = both.join(with_earliest(links).select(F.col("a").alias("b"), F.col("least.b").alias("c")), "b")
-    further = further.where("a != c").select(F.least("a", "c").alias("a"), F.greatest("a", "c").alias("b")).distinct()
-    links = links.union(_alike(further.join(links, ["a", "b"], "left_anti"), texts))
-    earliest = stored(with_earliest(links).select(F.col("a").alias("id"), "least.first"))
-    return named.select("id", "at").join(earliest, "id").where("at > first").select("at")
+    named = lines.select(F.xxhash64("_plain").alias("id"), "at", "_plain")
+    # A generator splits each line once, however often its words are needed.
+    words = named.select("id", F.explode_outer(F.array(F.split("_plain", " "))).alias("_words")).where(F.size("_words") >= LONG)
+    keys = words.select("id", F.size("_words").alias("n"), F.explode(_rarest_pairs(words)).alias("key"))
+    # Most keys belong to one line only, or to lines of other lengths.
+    by_length = Window.partitionBy("key").orderBy("n")
+    met = keys.repartition("key").distinct().withColumns({"before": F.lag("n").over(by_length), "after": F.lead("n").over(by_length)})
+    keys = stored(met.where(f"n - before <= n div {WORDS_PER_EDIT} or after - n <= after div {WORDS_PER_EDIT}").drop("before", "after"))
+    places = named.select("id", "at").join(keys.select("id").distinct(), "id", "left_semi")
+    firsts = stored(places.groupBy("id").agg(F.min("at").alias("at")))
+    texts = named.join(firsts, ["id", "at"]).select("id", F.split("_plain", " ").alias("_words"))
+    texts = stored(texts.select("id", F.expr(_AS_CHARACTERS).alias("own")))
+
+    keys = keys.join(firsts.withColumnRenamed("at", "first"), "id")
+    earliest = keys.groupBy("key").agg(F.min(F.struct("first", "id", "n")).alias("least"))
+    keys = stored(keys.join(earliest, "key").select("key", "id", "n", "first", F.col("least.id").alias("other"), F.col("least.n").alias("n_other")))
+    near = f"abs(n - n_other) <= greatest(n, n_other) div {WORDS_PER_EDIT} and greatest(n, n_other) >= {2 * WORDS_PER_EDIT}"
+    found = stored(_alike(keys.where("id != other").where(near).select("id", "other").distinct(), texts))
+    # What isn't like the earliest line of a group is compared with all others before it.
+    rest = keys.join(found, "id", "left_anti").where("id != other").select("key", "id", "n", "first", F.col("other").alias("least"))
+    others = keys.where("id != other").select("key", F.col("id").alias("other"), F.col("n").alias("n_other"), F.col("first").alias("first_other"))
+    pairs = rest.join(others, "key").where("first_other < first").where(near).select("id", "other").distinct()
+    return firsts.join(found.union(_alike(pairs, texts)), "id", "left_semi").select("at")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """Places ``at`` (document, line number) of the lines that repeat an
     earlier one, for documents with columns ``_document`` and ``_text``."""
-    lines = documents.select("_document", F.posexplode(F.split("_text", "\n")).alias("_n", "_line"))
-    lines = lines.select(F.struct("_document", "_n").alias("at"), "_line", F.expr(_PLAIN).alias("_plain")).where("_plain != ''")
+    lines = documents.select("_document", F.posexplode_outer(F.expr(_LINES)).alias("_n", "_plain")).where("_plain != ''")
+    lines = lines.select(F.struct("_document", "_n").alias("at"), "_plain")
     short = F.expr(f"length(_plain) - length(replace(_plain, ' ', '')) + 1 between {MIN_WORDS} and {2 * WORDS_PER_EDIT - 1}")
     halves = F.when(short, F.expr(_HALVES.replace("_words", "split(_plain, ' ')")))
     hashed = stored(lines.select("at", F.xxhash64("_plain").alias("a"), F.xxhash64("_plain", F.lit(0)).alias("b"), halves.alias("halves")))
@@ -208,6 +186,7 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text")
         .groupBy("at._document")
         .agg(F.sort_array(F.collect_set("at._n")).alias("_removed"))
     )
+    removed = stored(removed)  # where it is small, the texts aren't shuffled
     kept = """
         array_join(flatten(transform(array(split(_text, '\n')), lines ->
             transform(array_except(sequence(0, size(lines) - 1), _removed), i -> lines[i]))), '\n')

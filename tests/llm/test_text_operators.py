@@ -118,6 +118,16 @@ def test_near_copies_behind_a_shared_passage_are_found(spark):
     assert found <= set(range(400, 800)) and len(found) >= 396
 
 
+def test_all_near_copies_are_found_if_they_share_no_rare_words_in_a_row(spark):
+    draw = random.Random(12)
+    passage = [f"shared{k}" for k in range(15)]
+    lines = [passage + [f"w{draw.randrange(10**6)}" for _ in range(5)] for _ in range(300)]
+    lines += [[*line[:16], f"new{i}", line[17], f"other{i}", line[19]] for i, line in enumerate(lines)]
+    rows = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    found = line_dedup.drop_repeated_lines(rows).where("removed_lines = array(0)").collect()
+    assert {r.doc_id for r in found} == set(range(300, 600))
+
+
 def test_many_near_copies_of_one_line_leave_the_earliest(spark):
     draw = random.Random(8)
     line = [f"w{k}" for k in range(40)]
