@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kadry.session import cut_lineage
-
 
 def deletion_variants(c: Column, k: int) -> Column:
     """The distinct strings made from ``c`` by deleting up to ``k`` characters."""
@@ -69,16 +67,28 @@ def candidate_pairs(
     return ids.join(left, [*block, id_l]).join(right, [*block, id_r])
 
 
-def self_candidate_pairs(rows: DataFrame, key: str, ident: str, k: int, block: list[str]) -> DataFrame:
-    """(block..., id_a, id_b) with id_a < id_b: pairs of ``rows`` whose keys
-    share a deletion variant within the same ``block``.
+def part_keys(c: Column) -> Column:
+    """Hashes of which two strings share one if they are at most one edit apart.
+
+    The edit touches one third of the shorter string and leaves what stands before
+    and behind that third.  A string may be the shorter one or one longer than it."""
+    length = F.char_length(c)
+    keys = []
+    for extra in (0, 1):
+        for third in range(3):
+            shorter = length - extra
+            before = F.floor(shorter * third / 3).cast("int")
+            behind = shorter - F.floor(shorter * (third + 1) / 3).cast("int")
+            keys.append(F.xxhash64(shorter, F.lit(third), F.substring(c, F.lit(1), before), F.substring(c, length - behind + 1, behind)))
+    return F.array_distinct(F.array(*keys))
+
+
+def self_candidate_pairs(rows: DataFrame, key: str, ident: str, block: list[str]) -> DataFrame:
+    """(block..., id_a, id_b) with id_a < id_b: pairs of ``rows`` within the same
+    ``block`` whose keys may be one edit apart.
 
-    The variant table is computed once, hash-partitioned on (block, variant
-    hash) and written; the self-join then reads it on both sides without
-    another shuffle."""
-    v = rows.select(*block, ident, F.explode(deletion_variants(F.col(key), k)).alias("_variant"))
-    v = v.select(*block, ident, F.xxhash64("_variant").alias("_h")).repartition(*block, "_h")
-    v = cut_lineage(v)
+    Both sides of the self-join read one shuffle by (block, hash)."""
+    v = rows.select(*block, ident, F.explode(part_keys(F.col(key))).alias("_h")).repartition(*block, "_h")
     a = v.select(*block, "_h", F.col(ident).alias("id_a"))
     b = v.select(*block, "_h", F.col(ident).alias("id_b"))
     # Both sides are already partitioned on the join keys: a merge join

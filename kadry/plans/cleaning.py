@@ -1,8 +1,8 @@
 """Name cleaning, dictionary spelling suggestions and fuzzy duplicates.
 
 Cleaning is a per-row Column expression.  Suggestions and fuzzy duplicates
-need edit distances; both use deletion-variant joins (see
-``kadry.operators.fuzzy``), which find every pair within the distance bound
+need edit distances; both join on keys that near strings share (see
+``kadry.operators.fuzzy``), which finds every pair within the distance bound
 exactly without comparing all pairs.
 """
 
@@ -73,7 +73,7 @@ def full_name_key(staff: DataFrame) -> DataFrame:
 
 def build_fuzzy_duplicate_staff(staff: DataFrame) -> DataFrame:
     keyed = full_name_key(distinct_staff(staff)).where(F.col("birthDate").isNotNull())
-    pairs = self_candidate_pairs(keyed, "key", "Id", 1, ["birthDate"])
+    pairs = self_candidate_pairs(keyed, "key", "Id", ["birthDate"])
     a = keyed.select(F.col("Id").alias("id_a"), F.col("key").alias("key_a"))
     b = keyed.select(F.col("Id").alias("id_b"), F.col("key").alias("key_b"))
     pairs = pairs.join(a, "id_a").join(b, "id_b").withColumn("distance", F.levenshtein("key_a", "key_b", 1))

@@ -5,7 +5,9 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from kadry.operators.fuzzy import part_keys
 from kadry.plans import audits, cleaning
 from kadry.sources.tables import read_table
 
@@ -101,3 +103,14 @@ def test_suggestions_are_nearest(spark, odd):
             g = got[(c, v)]
             assert (g.distance, g.suggestion) == best and g.staff == len(values[(c, v)])
     assert set(got) <= set(values)
+
+
+def test_strings_one_edit_apart_share_one_of_six_keys(spark):
+    draw = random.Random(4)
+    rows = []
+    for size in (1, 2, 3, 4, 7, 8, 30):
+        for at in range(size + 1):
+            word = "".join(draw.choices("абвг", k=size))
+            rows += [(word, word[:at] + "д" + word[at:]), (word, word[:at] + "д" + word[at + 1 :]), (word, word[:at] + word[at + 1 :])]
+    keys = spark.createDataFrame(rows, "a string, b string").select(part_keys(F.col("a")).alias("a"), part_keys(F.col("b")).alias("b"))
+    assert keys.where("not arrays_overlap(a, b) or size(a) > 6").count() == 0
