@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from kadry.plans import reports
+from kadry.sources import tables
 from tests.compare import assert_same
 
 CASES = [
@@ -26,3 +27,10 @@ CASES = [
 def test_report_matches_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_large_staff_tables_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 10)
+    ids = spark.range(300).withColumnRenamed("id", "Id")
+    found = tables.distinct_staff(ids.union(ids))
+    assert (found.count(), found.rdd.getNumPartitions()) == (300, 61)
