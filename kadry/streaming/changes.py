@@ -28,7 +28,7 @@ from kadry.plans.changes import APPLY_STAFF_CHANGES_SQL as _APPLIED
 from kadry.schemas import STAFF_CHANGES, STAFF_COLUMNS, TABLE_SCHEMAS
 from kadry.session import work_folder
 from kadry.sources.stored import replace_table
-from kadry.sources.tables import distinct_staff, read_table
+from kadry.sources.tables import read_table
 from kadry.sources.wordlists import name_tokens
 from kadry.streaming.batchlog import committed, read_batches, write_batch
 
@@ -96,11 +96,10 @@ class StaffChangeStream:
             attempt = done[0]["attempt"]
             self.buckets = int(attempt.split("-")[1])
         else:
-            rows = distinct_staff(base)
-            # About a million rows per bucket, each bucket written by one task.
-            self.buckets = min(MAX_BASE_BUCKETS, max(MIN_BASE_BUCKETS, rows.count() // BASE_BUCKET_ROWS))
+            # About a million rows per bucket, each bucket written by one task, which removes the copies too.
+            self.buckets = min(MAX_BASE_BUCKETS, max(MIN_BASE_BUCKETS, base.count() // BASE_BUCKET_ROWS))
             attempt = f"{uuid.uuid4().hex}-{self.buckets}"
-            rows = rows.withColumn("_bucket", id_bucket("Id", self.buckets)).repartition(self.buckets, "_bucket")
+            rows = base.withColumn("_bucket", id_bucket("Id", self.buckets)).repartition(self.buckets, "_bucket").distinct()
             rows.write.mode("errorifexists").partitionBy("_bucket").parquet(f"{folder}/batch_id=-1/attempt={attempt}")
             mark = self.spark.createDataFrame([(-1, attempt)], "batch_id long, attempt string")
             mark.coalesce(1).write.mode("append").parquet(f"{folder}/_commits")
