@@ -17,14 +17,14 @@ their first or second half with another line need variants, as one edit leaves
 one half as it was.
 
 Longer lines may differ in more words, and have too many variants to list.  What
-``k`` edits leave of a line still holds all but ``3 k`` of its runs of three
-words.  So if all runs are put in one order, two such lines share one of their
-first ``3 k + 1``.  The order starts with the rarest runs, which keeps passages
-that many lines share out of the keys as long as a line has anything of its own.
-Lines that share a key are compared by edit distance over words: all of them in
-small groups, and in larger ones each line with up to ``2 * PARTS`` others and
-then with the earliest line that those are like.  The work grows with the lines
-and not with their pairs.
+``k`` edits leave of a line still holds all but ``2 k`` of its pairs of
+neighbouring words.  So if all pairs are put in one order, two such lines share
+one of their first ``2 k + 1``.  The order starts with the rarest words, which
+keeps passages that many lines share out of the keys as long as a line has
+anything of its own.  Lines that share a key are compared by edit distance over
+words: each with the earliest line of its group, and if it isn't like that one,
+with all others before it.  The work grows with the lines, except in groups of
+many lines that share their rarest words and yet differ.
 
 Everything is built-in SQL.  Texts that are null, empty or blank have no lines
 to remove.  Rows equal in key and text count as one document; the key may be
