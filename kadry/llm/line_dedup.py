@@ -21,10 +21,12 @@ Longer lines may differ in more words, and have too many variants to list.  What
 neighbouring words.  So if all pairs are put in one order, two such lines share
 one of their first ``2 k + 1``.  The order starts with the rarest words, which
 keeps passages that many lines share out of the keys as long as a line has
-anything of its own.  Lines that share a key are compared by edit distance over
-words: each with the earliest line of its group, and if it isn't like that one,
-with all others before it.  The work grows with the lines, except in groups of
-many lines that share their rarest words and yet differ.
+anything of its own.  Lines that share a key are compared: each with the earliest line
+of its group, and if it isn't like that one, with all others before it.  A few
+bits that tell which words a line has an odd number of rule out most pairs, so
+that only texts of likely pairs are brought together for their edit distance over
+words.  The comparisons of bits grow faster than the lines in groups of many
+lines that share their rarest words and yet differ.
 
 Everything is built-in SQL.  Texts that are null, empty or blank have no lines
 to remove.  Rows equal in key and text count as one document; the key may be
@@ -39,6 +41,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kadry.llm.tables import stored
+from kadry.operators.joins import broadcast_if_small
 
 MIN_WORDS = 5
 #: Words of the longer line for each edited word, from two edits on.
@@ -47,6 +50,8 @@ WORDS_PER_EDIT = 10
 LONG = 2 * WORDS_PER_EDIT - 2
 #: Counters of words; several words share one.
 COUNTERS = 2**15
+#: Bits kept of a key by which long lines meet.  Edit distance tells equal keys of different words apart.
+KEY_BITS = 40
 
 #: The text's lines, each as its words with one space between them.  Most lines are so already.
 _LINES = r"""
@@ -94,31 +99,56 @@ decode(unhex(concat('000', array_join(
     transform(_words, word -> hex(65536 + pmod(xxhash64(word), 983040))), '000'))), 'UTF-32')
 """
 
+#: One bit for each of 128 kinds of words: whether the line has an odd number of them.
+_ODD_WORDS = """
+struct(
+    aggregate(_hashes, 0L, (bits, x) -> bits ^ if(x < 0, shiftleft(1L, int(shiftright(x, 40) & 63)), 0L)) as a,
+    aggregate(_hashes, 0L, (bits, x) -> bits ^ if(x < 0, 0L, shiftleft(1L, int(shiftright(x, 40) & 63)))) as b
+)
+"""
+
+
+def _may_be_alike(one: str, other: str) -> str:
+    """False for most lines that are too many edits apart.  An edit changes the
+    oddness of two kinds of words at most, or of one if it changes the length."""
+    longer = f"greatest({one}.n, {other}.n)"
+    return f"""
+        {longer} >= {2 * WORDS_PER_EDIT} and abs({one}.n - {other}.n) <= {longer} div {WORDS_PER_EDIT}
+        and bit_count({one}.odd.a ^ {other}.odd.a) + bit_count({one}.odd.b ^ {other}.odd.b)
+            <= 2 * ({longer} div {WORDS_PER_EDIT}) - abs({one}.n - {other}.n)
+    """
+
 
-def _rarest_pairs(lines: DataFrame) -> Column:
-    """The pairs of neighbours in ``_words`` by which a long line meets others, rarest words first."""
-    words = lines.select(F.explode("_words").alias("word"))
-    counters = words.groupBy(F.expr(f"int(xxhash64(word) & {COUNTERS - 1})").alias("place")).count()
+def _rarity(words: DataFrame) -> Column:
+    """How frequent the words of each counter are, as an array of small numbers."""
+    counters = words.select(F.explode("_words").alias("word")).groupBy(F.expr(f"int(xxhash64(word) & {COUNTERS - 1})").alias("place")).count()
     rarity = [0] * COUNTERS
     for place, n in counters.collect():  # at most one row a counter
         rarity[place] = min(int(2 * math.log2(n + 1)), 63)
-    ranks = F.split(F.lit(",".join(map(str, rarity))), ",").cast("array<int>")
+    return F.split(F.lit(",".join(map(str, rarity))), ",").cast("array<int>")
+
+
+def _rarest_pairs(ranks: Column) -> Column:
+    """The pairs of neighbours in ``_hashes`` by which a long line meets others, rarest words first."""
 
     def paired(a: Column, b: Column) -> Column:
         rank = [F.get(ranks, own.bitwiseAND(F.lit(COUNTERS - 1)).cast("int")) for own in (a, b)]
         return F.shiftleft((rank[0] + rank[1]).cast("long"), 56) + F.shiftrightunsigned(a.bitwiseXOR(F.shiftleft(b, 1)), 8)
 
-    # The array in the array binds the words' hashes, which are needed twice.
-    own = F.array(F.transform("_words", lambda word: F.xxhash64(word)))
-    pairs = F.flatten(F.transform(own, lambda x: F.zip_with(F.slice(x, 1, F.size(x) - 1), F.slice(x, 2, F.size(x) - 1), paired)))
+    pairs = F.zip_with(F.slice("_hashes", 1, F.size("_hashes") - 1), F.slice("_hashes", 2, F.size("_hashes") - 1), paired)
     # The other line may be longer and so allow more edits than this one.
-    edits = F.expr(f"size(_words) div {WORDS_PER_EDIT - 1}").cast("int")
-    return F.array_distinct(F.slice(F.sort_array(pairs), F.lit(1), 2 * edits + 1))
+    edits = F.expr(f"size(_hashes) div {WORDS_PER_EDIT - 1}").cast("int")
+    rarest = F.slice(F.sort_array(pairs), F.lit(1), 2 * edits + 1)
+    return F.array_distinct(F.transform(rarest, lambda pair: pair.bitwiseAND(F.lit(2**KEY_BITS - 1))))
 
 
-def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _alike(pairs: DataFrame, named: DataFrame) -> DataFrame:
     """The lines ``id`` that are few enough edits apart from the line ``other``."""
-    both = pairs.join(texts.select("id", "own"), "id").join(texts.select(F.col("id").alias("other"), F.col("own").alias("own_other")), "other")
+    pairs = stored(pairs)
+    wanted = broadcast_if_small(stored(pairs.select("id").union(pairs.select("other")).distinct()))
+    texts = named.join(wanted, "id", "left_semi").dropDuplicates(["id"]).select("id", F.split("_plain", " ").alias("_words"))
+    texts = stored(texts.select("id", F.expr(_AS_CHARACTERS).alias("own")))
+    both = pairs.join(texts, "id").join(texts.select(F.col("id").alias("other"), F.col("own").alias("own_other")), "other")
     allowed = f"int(greatest(length(own), length(own_other)) div {WORDS_PER_EDIT})"
     return both.where(f"levenshtein(own, own_other, {allowed}) >= 0").select("id").distinct()
 
@@ -126,29 +156,30 @@ def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _edited_long_lines(lines: DataFrame) -> DataFrame:
     """Places ``at`` of the long lines that repeat an earlier one up to two or more edited words."""
     # A line's own hash names it, so that exact repeats count as one line here.
-    named = lines.select(F.xxhash64("_plain").alias("id"), "at", "_plain")
-    # A generator splits each line once, however often its words are needed.
-    words = named.select("id", F.explode_outer(F.array(F.split("_plain", " "))).alias("_words")).where(F.size("_words") >= LONG)
-    keys = words.select("id", F.size("_words").alias("n"), F.explode(_rarest_pairs(words)).alias("key"))
+    named = lines.where(f"length(_plain) - length(replace(_plain, ' ', '')) >= {LONG - 1}").select(F.xxhash64("_plain").alias("id"), "at", "_plain")
+    ranks = _rarity(named.select(F.split("_plain", " ").alias("_words")))
+    # A generator hashes each word once, however often its hash is needed.
+    hashes = named.select("id", "at", F.explode(F.array(F.expr("transform(split(_plain, ' '), word -> xxhash64(word))"))).alias("_hashes"))
+    rows = stored(hashes.select("id", "at", F.size("_hashes").alias("n"), F.expr(_ODD_WORDS).alias("odd"), _rarest_pairs(ranks).alias("keys")))
     # Most keys belong to one line only, or to lines of other lengths.
     by_length = Window.partitionBy("key").orderBy("n")
-    met = keys.repartition("key").distinct().withColumns({"before": F.lag("n").over(by_length), "after": F.lead("n").over(by_length)})
-    keys = stored(met.where(f"n - before <= n div {WORDS_PER_EDIT} or after - n <= after div {WORDS_PER_EDIT}").drop("before", "after"))
-    places = named.select("id", "at").join(keys.select("id").distinct(), "id", "left_semi")
-    firsts = stored(places.groupBy("id").agg(F.min("at").alias("at")))
-    texts = named.join(firsts, ["id", "at"]).select("id", F.split("_plain", " ").alias("_words"))
-    texts = stored(texts.select("id", F.expr(_AS_CHARACTERS).alias("own")))
-
-    keys = keys.join(firsts.withColumnRenamed("at", "first"), "id")
-    earliest = keys.groupBy("key").agg(F.min(F.struct("first", "id", "n")).alias("least"))
-    keys = stored(keys.join(earliest, "key").select("key", "id", "n", "first", F.col("least.id").alias("other"), F.col("least.n").alias("n_other")))
-    near = f"abs(n - n_other) <= greatest(n, n_other) div {WORDS_PER_EDIT} and greatest(n, n_other) >= {2 * WORDS_PER_EDIT}"
-    found = stored(_alike(keys.where("id != other").where(near).select("id", "other").distinct(), texts))
+    keys = rows.select("id", "n", F.explode("keys").alias("key")).repartition("key").distinct()
+    met = keys.withColumns({"before": F.lag("n").over(by_length), "after": F.lead("n").over(by_length)})
+    keys = stored(met.where(f"n - before <= n div {WORDS_PER_EDIT} or after - n <= after div {WORDS_PER_EDIT}").select("id", "key"))
+    firsts = stored(rows.groupBy("id").agg(F.min(F.struct("at", "n", "odd")).alias("line")).select("id", F.col("line.at").alias("first"), "line.n", "line.odd"))
+
+    line = F.struct("first", "id", "n", "odd")
+    keys = keys.join(firsts, "id").select("key", line.alias("line"))
+    keys = keys.withColumn("least", F.min("line").over(Window.partitionBy("key"))).where("line.id != least.id")
+    keys = stored(keys.select("key", "line", F.when(F.expr(_may_be_alike("line", "least")), F.col("least.id")).alias("other")))
+    near = keys.where("other is not null").select("line.id", "other").distinct()
+    found = stored(_alike(near, named))
     # What isn't like the earliest line of a group is compared with all others before it.
-    rest = keys.join(found, "id", "left_anti").where("id != other").select("key", "id", "n", "first", F.col("other").alias("least"))
-    others = keys.where("id != other").select("key", F.col("id").alias("other"), F.col("n").alias("n_other"), F.col("first").alias("first_other"))
-    pairs = rest.join(others, "key").where("first_other < first").where(near).select("id", "other").distinct()
-    return firsts.join(found.union(_alike(pairs, texts)), "id", "left_semi").select("at")
+    rest = keys.select("key", "line", "line.id").join(found, "id", "left_anti").drop("id")
+    others = keys.select("key", F.col("line").alias("earlier"))
+    pairs = rest.join(others, (rest["key"] == others["key"]) & F.expr("earlier.first < line.first") & F.expr(_may_be_alike("line", "earlier")))
+    found = found.union(_alike(pairs.select("line.id", F.col("earlier.id").alias("other")).distinct(), named))
+    return firsts.join(found, "id", "left_semi").select(F.col("first").alias("at"))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:

@@ -141,6 +141,22 @@ def test_many_near_copies_of_one_line_leave_the_earliest(spark):
     assert [r.doc_id for r in found.where("removed_lines = array()").collect()] == [0]
 
 
+def test_only_texts_of_likely_pairs_are_brought_together(spark, monkeypatch):
+    draw, compared, alike = random.Random(9), [], line_dedup._alike
+    shared = [f"rare{k}" for k in range(4)]
+    lines = [shared + [f"w{draw.randrange(60)}" for _ in range(26)] for _ in range(200)]
+    lines.append(lines[0][:20] + ["new", "words"] + lines[0][22:])
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return alike(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_alike", counted)
+    rows = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    found = line_dedup.drop_repeated_lines(rows).where("removed_lines = array(0)").collect()
+    assert [r.doc_id for r in found] == [200] and sum(compared) < 100
+
+
 def test_lines_of_many_thousand_words_are_compared(spark):
     line = [f"w{k}" for k in range(20_000)]
     rows = [(1, " ".join(line)), (2, " ".join(line[:9_000] + ["new"] + line[9_003:]))]
