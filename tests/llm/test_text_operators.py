@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from kadry.llm import attention, byte_bpe, language_model, line_dedup, near_duplicates, quality_rules, resampling, toxicity
 
@@ -164,6 +165,18 @@ def test_lines_of_many_thousand_words_are_compared(spark):
     assert {r.doc_id: r.removed_lines for r in found} == {1: [], 2: [0]}
 
 
+def test_every_training_text_has_a_part_in_the_attention_weights(spark, monkeypatch):
+    draw, seen = random.Random(5), []
+    texts = [" ".join(draw.choices(WORDS, k=2_000)) for _ in range(250)]
+    tokenizer = language_model._tokenizer(open(RANKS, "rb").read())
+    tokens = {word: len(tokenizer.encode_ordinary(" " + word)) for word in WORDS}
+    monkeypatch.setattr(language_model, "TRAINING_STEPS", 4)
+    monkeypatch.setattr(attention.Attention, "fit", lambda model, gradient, steps: seen.extend(gradient(step)[-1] for step in range(steps)))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    language_model.score_texts(rows, F.lit(True), RANKS)
+    assert sum(seen) == sum(tokens[word] for text in texts for word in text.split()) + len(texts)
+
+
 def test_near_duplicates_match_all_comparisons(documents, texts):
     sets = {}
     for i, text in texts:
