@@ -34,3 +34,10 @@ def test_large_staff_tables_spread_over_more_tasks(spark, monkeypatch):
     ids = spark.range(300).withColumnRenamed("id", "Id")
     found = tables.distinct_staff(ids.union(ids))
     assert (found.count(), found.rdd.getNumPartitions()) == (300, 61)
+
+
+def test_narrow_rows_of_large_staff_tables_are_not_joined_into_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 300)
+    ids = spark.range(300).withColumnRenamed("id", "Id")
+    found = tables.distinct_staff(ids.union(ids))
+    assert found.count() == 300 and found.rdd.getNumPartitions() >= 3
