@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kadry.schemas import STAFF_COLUMNS
-from kadry.sources.tables import distinct_changes
+from kadry.sources.tables import by_id, distinct_changes
 
 VALID_OPS = ("insert", "update", "delete")
 ROW_COLUMNS = tuple(c for c in STAFF_COLUMNS if c != "Id")
@@ -54,6 +54,18 @@ def present_after(summary_winner: Column, inserted: Column, in_base: Column) ->
     return F.when(has_change, keeps).otherwise(in_base)
 
 
+def apply_changes(staff: DataFrame, changes: DataFrame) -> DataFrame:
+    """The staff table after ``changes``, whose rows and copies may come in any
+    order, as those of ``staff``.  Both are shuffled once, and the result is
+    partitioned on ``Id``."""
+    base = staff.select("Id", F.struct(*ROW_COLUMNS).alias("base"))
+    feed = changes.where(F.col("op").isin(*VALID_OPS)).select("Id", winner_struct().alias("winner"), (F.col("op") == "insert").alias("inserted"))
+    rows = by_id(base.unionByName(feed, allowMissingColumns=True)).groupBy("Id").agg(*[F.max(c).alias(c) for c in ("base", "winner", "inserted")])
+    rows = rows.where(present_after(F.col("winner"), F.col("inserted"), F.col("base").isNotNull()))
+    row = F.when(F.col("winner").isNotNull(), F.struct(*[F.col(f"winner.{c}") for c in ROW_COLUMNS])).otherwise(F.col("base"))
+    return rows.select("Id", row.alias("row")).select("Id", "row.*")
+
+
 def apply_summary(staff: DataFrame, summary: DataFrame) -> DataFrame:
     """The staff table after the summarised changes (``staff`` one row per Id)."""
     base = staff.select(*STAFF_COLUMNS, F.lit(True).alias("_in_base"))

@@ -9,13 +9,15 @@ halfway is completed by the next one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kadry.plans.changes import APPLY_STAFF_CHANGES_SQL, build_staff_as_of
+from kadry.operators.changes import apply_changes
+from kadry.plans.changes import APPLY_STAFF_CHANGES_SQL
 from kadry.session import work_folder
 from kadry.sources.stored import append_table, current_table, replace_table
-from kadry.sources.tables import distinct_staff, read_table
+from kadry.sources.tables import read_table, without_copies
 
 BUCKET_ROWS = 100_000
 MOST_BUCKETS = 10_000
@@ -25,11 +27,14 @@ def _in_buckets(table: DataFrame, buckets: int) -> DataFrame:
     return table.withColumn("bucket", F.pmod(F.xxhash64("Id"), F.lit(buckets)).cast("int"))
 
 
+def _checksum(columns: list[str]) -> Column:
+    """Nulls have no hash of their own, so each row's are marked."""
+    return F.xxhash64(*columns, F.concat(*[F.col(c).isNull().cast("string") for c in columns]))
+
+
 def _manifest(table: DataFrame, buckets: int) -> DataFrame:
-    """(bucket, buckets, rows, checksum) of a table in any order.  Nulls have no
-    hash of their own, so each row's are marked."""
-    row = F.xxhash64(*table.columns, F.concat(*[F.col(c).isNull().cast("string") for c in table.columns]))
-    checksum = F.sum(row.cast("decimal(38,0)")).alias("checksum")
+    """(bucket, buckets, rows, checksum) of a table in any order."""
+    checksum = F.sum(_checksum(table.columns).cast("decimal(38,0)")).alias("checksum")
     return _in_buckets(table, buckets).groupBy("bucket", F.lit(buckets).alias("buckets")).agg(F.count("*").alias("rows"), checksum)
 
 
@@ -48,11 +53,13 @@ def _saved(spark: SparkSession, folder: str, buckets: list[int] | None = None) -
 
 def differences(saved: DataFrame, current: DataFrame) -> DataFrame:
     """One row for each Id that differs: how it changed and its columns now,
-    NULL if it is gone.  NULL equals only NULL."""
+    NULL if it is gone.  NULL equals only NULL.  Of the saved rows, only
+    checksums are brought to the current ones."""
     columns = [c for c in current.columns if c != "Id"]
-    old, new = (table.select("Id", F.struct(*columns).alias(name)) for table, name in ((saved, "old"), (current, "new")))
+    old = saved.select("Id", _checksum(columns).alias("old"))
+    new = current.select("Id", F.struct(*columns).alias("row"), _checksum(columns).alias("new"))
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
-    return old.join(new, "Id", "full").where(~F.col("old").eqNullSafe(F.col("new"))).select("Id", change.alias("change"), "new.*")
+    return old.join(new, "Id", "full").where(~F.col("old").eqNullSafe(F.col("new"))).select("Id", change.alias("change"), "row.*")
 
 
 def save_snapshot(table: DataFrame, folder: str) -> DataFrame:
@@ -62,12 +69,12 @@ def save_snapshot(table: DataFrame, folder: str) -> DataFrame:
     manifest = current_table(spark, f"{folder}/manifest")
     if manifest is None:
         buckets = min(table.count() // BUCKET_ROWS + 1, MOST_BUCKETS)
-        rows = _in_buckets(table, buckets).repartitionByRange("bucket", "Id").sortWithinPartitions("bucket")
-        first = replace_table(rows, f"{folder}/first").drop("bucket")
+        first = replace_table(_in_buckets(table, buckets).sortWithinPartitions("bucket"), f"{folder}/first").drop("bucket")
         replace_table(_manifest(first, buckets), f"{folder}/manifest")
         return first.select("Id", F.lit("added").alias("change"), *[c for c in table.columns if c != "Id"])
     # An empty table has no buckets yet.
     buckets = manifest.agg(F.max("buckets")).first()[0] or 1
+    table = table.persist(StorageLevel.DISK_ONLY)  # read for the manifest and for the differences
     now = _manifest(table, buckets)
     before = manifest.select("bucket", F.struct("rows", "checksum").alias("before"))
     both = now.select("bucket", F.struct("rows", "checksum").alias("now")).join(before, "bucket", "full")
@@ -78,6 +85,7 @@ def save_snapshot(table: DataFrame, folder: str) -> DataFrame:
     save = (later.agg(F.max("save")).first()[0] or 0) + 1 if later else 1
     found = append_table(found.withColumn("save", F.lit(save)).sortWithinPartitions("bucket"), f"{folder}/differences")
     replace_table(now, f"{folder}/manifest")
+    table.unpersist()
     return found.drop("bucket", "save")
 
 
@@ -90,10 +98,10 @@ def incremental_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None
     """Save the staff export as the first snapshot, if ``out_dir`` has none, and
     then the records that the change feed left different."""
     folder = out_dir or work_folder(spark, "incremental_snapshot")
-    staff = distinct_staff(read_table(spark, data_dir, "personnels"))
+    staff = read_table(spark, data_dir, "personnels")
     if current_table(spark, f"{folder}/manifest") is None:
-        save_snapshot(staff, folder)
-    return save_snapshot(build_staff_as_of(staff, read_table(spark, data_dir, "staff_changes")), folder)
+        save_snapshot(without_copies(staff), folder)
+    return save_snapshot(apply_changes(staff, read_table(spark, data_dir, "staff_changes")), folder)
 
 
 INCREMENTAL_SNAPSHOT_SQL = f"""

@@ -6,6 +6,7 @@ from kadry.plans import changes, snapshots
 from kadry.session import work_folder
 from kadry.sources.stored import current_table
 from tests.compare import assert_same
+from tests.counting import counted
 
 
 def rows(df):
@@ -40,3 +41,11 @@ def test_only_changed_buckets_are_compared(spark, monkeypatch):
     assert snapshots.save_snapshot(table.where("false"), out).count() == 200
     assert snapshots.restore_saved(spark, out).isEmpty()
     assert snapshots.save_snapshot(table, out).count() == 200
+
+
+def test_a_later_save_reads_the_table_once(spark):
+    out, table = work_folder(spark, "test_snapshots"), spark.range(100).selectExpr("id as Id", "'a' as x")
+    snapshots.save_snapshot(table, out)
+    changed, reads = counted(table.where("Id != 3"))
+    assert rows(snapshots.save_snapshot(changed, out)) == [(3, "removed", None)]
+    assert reads.value == 99
