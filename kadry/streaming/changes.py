@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kadry.functions.text import fold_key
 from kadry.operators.keys import assign_dense_ids
-from kadry.operators.changes import VALID_OPS, apply_summary, present_after, summarise_changes
+from kadry.operators.changes import VALID_OPS, apply_summary, present_after, summarise_changes, valid_changes
 from kadry.plans.audits import STAFF_TEXT_LIMITS, chief_status
 from kadry.plans.changes import APPLY_STAFF_CHANGES_SQL as _APPLIED
 from kadry.schemas import STAFF_CHANGES, STAFF_COLUMNS, TABLE_SCHEMAS
@@ -110,10 +110,11 @@ class StaffChangeStream:
     def summaries(self) -> DataFrame:
         return read_batches(self.spark, f"{self.folder}/summaries", SUMMARY_SCHEMA)
 
-    def state(self, before_batch: int | None = None, only_ids: DataFrame | None = None) -> DataFrame:
+    def state(self, before_batch: int | None = None, only_ids: DataFrame | None = None, only_places: bool = False) -> DataFrame:
         """Merged per-Id state of all batches before ``before_batch``: the
         latest compaction below that bound plus the batches after it (batch
-        ids are partition values, so older batch folders are not read)."""
+        ids are partition values, so older batch folders are not read).
+        ``only_places`` leaves out all staff columns but the department."""
         compactions = f"{self.folder}/compacted"
         done = [r["batch_id"] for r in committed(self.spark, compactions).collect()]
         done = [b for b in done if before_batch is None or b < before_batch]
@@ -124,6 +125,9 @@ class StaffChangeStream:
             upto = max(done)
             compacted = read_batches(self.spark, compactions, SUMMARY_SCHEMA).where(F.col("batch_id") == upto)
             s = s.where(F.col("batch_id") > upto).unionByName(compacted)
+        if only_places:
+            winner = F.struct("winner.changed_at", "winner.change_id", "winner.op", "winner.departmentId")
+            s = s.select("Id", winner.alias("winner"), "inserted")
         if only_ids is not None:
             s = s.join(only_ids, "Id", "left_semi")
         return s.groupBy("Id").agg(F.max("winner").alias("winner"), F.max("inserted").alias("inserted"))
@@ -131,41 +135,40 @@ class StaffChangeStream:
     def table(self) -> DataFrame:
         return apply_summary(self.base.drop("_bucket"), self.state())
 
-    def _placement(self, summary: DataFrame, ids: DataFrame) -> DataFrame:
-        """(Id, present, dept) of the given Ids under a summary."""
-        wanted = ids.withColumn("_bucket", id_bucket("Id", self.buckets))
+    def _moves(self, batch_id: int) -> DataFrame:
+        """(Id, old, new, present) of the Ids that a written batch touches: their
+        departments before and after it, and whether they are staff after it."""
+        ids = self.summaries().where(F.col("batch_id") == batch_id).select("Id")
         # The touched buckets (at most one value per bucket) prune the scan.
-        touched = [r["_bucket"] for r in wanted.select("_bucket").distinct().collect()]
+        touched = [r[0] for r in ids.select(id_bucket("Id", self.buckets)).distinct().collect()]
         stored = self.base.where(F.col("_bucket").isin(touched))
-        base = stored.join(wanted, ["_bucket", "Id"], "left_semi").select(
-            "Id", F.col("departmentId").alias("_bd"), F.lit(True).alias("_ib")
-        )
-        j = ids.join(base, "Id", "left").join(summary, "Id", "left")
+        rows = ids.join(stored.select("Id", F.col("departmentId").alias("_bd"), F.lit(True).alias("_ib")), "Id", "left")
         in_base = F.coalesce("_ib", F.lit(False))
-        present = present_after(F.col("winner"), F.col("inserted"), in_base)
-        dept = F.when(F.col("winner").isNotNull(), F.col("winner.departmentId")).otherwise(F.col("_bd"))
-        return j.select("Id", present.alias("present"), F.when(present, dept).alias("dept"))
+        placed = []
+        for when, bound in (("before", batch_id), ("after", batch_id + 1)):
+            state = self.state(bound, ids, only_places=True)
+            rows = rows.join(state.select("Id", F.struct("winner", "inserted").alias(when)), "Id", "left")
+            winner = F.col(f"{when}.winner")
+            present = present_after(winner, F.col(f"{when}.inserted"), in_base)
+            placed.append((present, F.when(present, F.when(winner.isNotNull(), winner["departmentId"]).otherwise(F.col("_bd")))))
+        (_, old), (present, new) = placed
+        return rows.select("Id", old.alias("old"), new.alias("new"), present.alias("present"))
 
     # -- per batch
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        valid = batch.dropDuplicates(["change_id"]).where(F.col("op").isin(*VALID_OPS))
-        summary = summarise_changes(valid)
-        write_batch(summary, f"{self.folder}/summaries", batch_id)
-        ids = summary.select("Id").distinct()
-        before = self._placement(self.state(before_batch=batch_id, only_ids=ids), ids)
-        after = self._placement(self.state(before_batch=batch_id + 1, only_ids=ids), ids)
-        moves = before.select("Id", F.col("dept").alias("old")).join(after.select("Id", F.col("dept").alias("new")), "Id")
-        moves = moves.where(~F.col("old").eqNullSafe(F.col("new")))
-        deltas = moves.select(
+        write_batch(summarise_changes(valid_changes(batch)), f"{self.folder}/summaries", batch_id)
+        moves = self._moves(batch_id).persist()
+        deltas = moves.where(~F.col("old").eqNullSafe(F.col("new"))).select(
             F.explode(F.array(F.struct(F.col("old").alias("department_id"), F.lit(-1).alias("delta")),
                               F.struct(F.col("new").alias("department_id"), F.lit(1).alias("delta")))).alias("m")
         ).select("m.*").where(F.col("department_id").isNotNull()).groupBy("department_id").agg(F.sum("delta").alias("delta"))
         write_batch(deltas, f"{self.folder}/headcount_deltas", batch_id)
         chiefs = self.departments.where(F.col("chiefId").isNotNull()).join(
-            ids.withColumnRenamed("Id", "chiefId"), "chiefId", "left_semi"
+            moves.select(F.col("Id").alias("chiefId")), "chiefId", "left_semi"
         )
-        placed = after.where("present").select("Id", F.col("dept").alias("departmentId"))
+        placed = moves.where("present").select("Id", F.col("new").alias("departmentId"))
         write_batch(chief_status(chiefs, placed), f"{self.folder}/chief_updates", batch_id)
+        moves.unpersist()
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             merged = self.state(before_batch=batch_id + 1).withColumn("changes", F.lit(None).cast("long"))
             write_batch(merged, f"{self.folder}/compacted", batch_id)

@@ -10,6 +10,7 @@ from kadry.sources.tables import read_table
 from kadry.streaming import changes as streams
 from kadry.streaming.batchlog import read_batches
 from tests.compare import assert_same
+from tests.counting import counted
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_stream_results_equal_batch_results(spark, request, folder):
@@ -88,3 +89,11 @@ def test_every_change_is_passed_on_or_in_quarantine(spark, sf001):
     passed = read_batches(spark, f"{folder}/passed", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in feed.schema))
     both = [r.change_id for r in passed.select("change_id").union(quarantine.select("change_id")).collect()]
     assert len(both) == len(set(both)) == ids
+
+
+def test_a_batch_is_read_once(spark, sf0001):
+    staff, departments, feed = (read_table(spark, sf0001, name) for name in ("personnels", "departments", "staff_changes"))
+    job = streams.StaffChangeStream(staff, departments, work_folder(spark, "test_read_once"))
+    batch, reads = counted(feed)
+    job.handle(batch, 0)
+    assert reads.value == feed.count()
