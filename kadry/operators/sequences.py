@@ -45,6 +45,7 @@ def keyed_sequence(
     count_col: str | None = None,
     partitions: int | None = None,
     hot_key_min_rows: int | None = None,
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
     """``df`` with ``prev_<c>`` for ``lag_cols`` and ``next_<c>`` for
     ``lead_cols`` (NULL at the key's first/last row), ``_first`` (the key's
@@ -53,10 +54,11 @@ def keyed_sequence(
     ``order`` must order the rows of a key totally; ``key`` is never NULL.
 
     The key sizes are measured first; only when some key is too large for
-    one task is the range-partitioned path taken."""
+    one task is the range-partitioned path taken.  Where ``df`` takes long to
+    compute, ``count_in`` may be a plainer table with at least its rows."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_c")).agg(F.sum("_c"), F.max("_c")).first()
+    sizes = (df if count_in is None else count_in).groupBy(key).agg(F.count(F.lit(1)).alias("_c")).agg(F.sum("_c"), F.max("_c")).first()
     total, largest = sizes[0] or 0, sizes[1] or 0
     floor = HOT_KEY_MIN_ROWS if hot_key_min_rows is None else hot_key_min_rows
     if largest <= max(floor, 2 * total // n):

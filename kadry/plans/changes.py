@@ -250,7 +250,7 @@ def build_staff_history(staff: DataFrame, changes: DataFrame) -> DataFrame:
     v = valid.join(keep.select("Id"), "Id", "left_semi").withColumn("_open", (F.col("op") != "delete").cast("int"))
     # Each change's successor closes the version it opened; opens are counted
     # per employee.  Both are computed without sorting one employee in one task.
-    seq = keyed_sequence(v, "Id", ["changed_at", "change_id"], lead_cols=["changed_at"], count_col="_open")
+    seq = keyed_sequence(v, "Id", ["changed_at", "change_id"], lead_cols=["changed_at"], count_col="_open", count_in=changes)
     versions = seq.where(F.col("op") != "delete").select(
         *STAFF_COLUMNS,
         F.col("running__open").cast("int").alias("version"),

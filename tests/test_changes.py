@@ -3,7 +3,9 @@ from __future__ import annotations
 import pytest
 
 from kadry.plans import changes
+from kadry.sources.tables import read_table
 from tests.compare import assert_same
+from tests.counting import counted
 
 CASES = [
     (changes.net_staff_changes, changes.NET_STAFF_CHANGES_SQL),
@@ -50,3 +52,9 @@ def test_lag_ignores_the_session_zone_and_far_off_ids(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert [(r.change_id, r.lag_seconds) for r in found] == [(10**12, 7200.0)]
+
+
+def test_history_is_planned_without_reading_the_staff(spark, sf0001):
+    staff, reads = counted(read_table(spark, sf0001, "personnels"))
+    changes.build_staff_history(staff, read_table(spark, sf0001, "staff_changes"))
+    assert reads.value == 0
