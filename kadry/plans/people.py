@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kadry.functions.text import clean_part, fold_key
-from kadry.operators.joins import follow_merges
+from kadry.operators.joins import broadcast_if_small, follow_merges
 from kadry.plans.reports import chief_rows
-from kadry.session import work_folder
+from kadry.session import cut_lineage, work_folder
 from kadry.sources.stored import current_table, replace_tables
-from kadry.sources.tables import distinct_staff, read_table
+from kadry.sources.tables import read_table, without_copies
 
 NAME_PARTS = ("surname", "name", "patronymic")
 
@@ -30,19 +30,21 @@ def merged_people(staff: DataFrame) -> DataFrame:
     """(Id, kept): every record that repeats a person with a smaller Id.
 
     A person is a birth date and three name parts; a record that lacks one is
-    never merged.  Few people have several records, so only those are joined
-    back to the staff."""
+    never merged.  People meet by a 128-bit hash of the four, which is shorter.
+    Few have several records, so only those are joined back to the staff."""
     keys = [F.col("birthDate"), *[name_key(part) for part in NAME_PARTS]]
-    people = staff.select("Id", *[key.alias(f"_{i}") for i, key in enumerate(keys)]).dropna()
-    person = [f"_{i}" for i in range(len(keys))]
-    several = people.groupBy(*person).agg(F.min("Id").alias("kept"), F.max("Id").alias("_last")).where("kept < _last")
-    return people.join(several, person).where("Id > kept").select("Id", "kept").distinct()
+    complete = staff.select("Id", *[key.alias(f"_{i}") for i, key in enumerate(keys)]).dropna()
+    whole = [f"_{i}" for i in range(len(keys))]
+    people = complete.select("Id", F.xxhash64(*whole).alias("a"), F.xxhash64(F.lit(0), *reversed(whole)).alias("b"))
+    several = people.groupBy("a", "b").agg(F.min("Id").alias("kept"), F.max("Id").alias("_last")).where("kept < _last")
+    several = broadcast_if_small(cut_lineage(several.drop("_last")))
+    return people.join(several, ["a", "b"]).where("Id > kept").select("Id", "kept").distinct()
 
 
 def build_merge_duplicate_staff(staff: DataFrame, merged: DataFrame) -> DataFrame:
     """One row per person: the record with the smallest Id and the other Ids."""
     others = merged.groupBy(F.col("kept").alias("Id")).agg(F.sort_array(F.collect_list("Id")).alias("merged_ids"))
-    kept = distinct_staff(staff).join(merged, "Id", "left_anti").join(others, "Id", "left")
+    kept = without_copies(staff).join(merged, "Id", "left_anti").join(others, "Id", "left")
     return kept.withColumn("merged_ids", F.coalesce("merged_ids", F.array().cast("array<bigint>")))
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from kadry.plans import people
 from kadry.session import work_folder
+from kadry.sources import tables
 from kadry.sources.stored import current_table
 from kadry.sources.tables import read_table
 from tests.compare import assert_same
@@ -41,3 +42,16 @@ def test_families_are_found_by_equal_keys(spark, sf001, capsys):
     departments = spark.createDataFrame([(7, 1), (8, None)], "Id long, chiefId long")
     surnames = spark.createDataFrame([("Белый", "Белая")] * 2, "msurname string, wsurname string")
     assert [tuple(r) for r in people.build_chief_relatives(staff, departments, surnames).collect()] == [(2, 7, 1, " БЕЛАЯ", "Белый")]
+
+
+def test_people_meet_without_their_names_being_shuffled(spark, sf001, capsys):
+    people.merged_people(read_table(spark, sf001, "personnels")).explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert exchanges and not any("_1#" in line for line in exchanges)
+
+
+@pytest.mark.parametrize("most", [0, 10])
+def test_copies_are_left_out_however_many(spark, monkeypatch, most):
+    monkeypatch.setattr(tables, "MOST_COPIED", most)
+    staff = spark.createDataFrame([(1, "a"), (2, None), (2, None), (3, "a"), (3, "a"), (3, "a")], "Id long, surname string")
+    assert sorted(map(tuple, tables.without_copies(staff).collect())) == [(1, "a"), (2, None), (3, "a")]
