@@ -3,7 +3,7 @@
 * Gender from name parts: a naive Bayes classifier over the endings (1 to 3
   letters) and the whole folded value of surname, first name and patronymic.
   Training is a grouped count per (feature, label); prediction is a join of
-  row features with the log-likelihood table and a sum per employee.
+  each name part's values with the log-likelihood table, and a sum per employee.
 * Feminine surname forms: for every stored pair the rewrite that turns the
   masculine form into the feminine one (drop k letters, append a text) is
   counted per masculine ending of 1 to 4 letters; a new surname takes the most
@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kadry import DEFAULT_SEED
@@ -40,24 +40,30 @@ def _write_metrics(spark: SparkSession, folder: str, metrics: dict) -> None:
 # ---------------------------------------------------------------- gender
 
 
-def name_features(staff: DataFrame, keep: tuple[str, ...] = ("Id",)) -> DataFrame:
-    """(keep..., feature): folded endings and whole values of the name parts."""
-    feats = []
-    for c in NAME_PARTS:
-        v = fold_key(clean_part(c))
-        feats.append(F.concat(F.lit(f"{c}="), v))
-        for k in (1, 2, 3):
-            feats.append(F.when(F.char_length(v) >= k, F.concat(F.lit(f"{c}-{k}:"), F.substring(v, -k, k))))
-    return staff.select(*keep, F.explode(F.array(*feats)).alias("feature")).where(F.col("feature").isNotNull())
+def name_features(values: DataFrame) -> DataFrame:
+    """``values`` (part, value, ...) with each ``feature`` of a name part's value:
+    its folded endings and the whole."""
+    v = fold_key(clean_part("value"))
+    feats = [F.concat("part", F.lit("="), v)]
+    for k in (1, 2, 3):
+        feats.append(F.when(F.char_length(v) >= k, F.concat("part", F.lit(f"-{k}:"), F.substring(v, -k, k))))
+    return values.select("*", F.explode(F.array(*feats)).alias("feature")).where(F.col("feature").isNotNull())
+
+
+def name_values(staff: DataFrame, *counts: Column) -> DataFrame:
+    """(part, value, counts...): the distinct values of the name parts.  They are
+    far fewer than staff, so what depends on a value alone is worked out once."""
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("part"), F.col(c).alias("value")) for c in NAME_PARTS]))
+    rows = staff.select("gender", values.alias("v")).select("gender", "v.*").where("value is not null").groupBy("part", "value")
+    return rows.agg(*counts) if counts else rows.count().drop("count")
 
 
 def train_gender_model(labelled: DataFrame, alpha: float = 1.0) -> tuple[DataFrame, float]:
     """Log-likelihood ratio log P(f|M)/P(f|W) per feature, and the prior ratio."""
     totals = {r.gender: r.n for r in labelled.groupBy("gender").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_m, n_w = totals.get("M", 0), totals.get("W", 0)
-    counts = name_features(labelled, ("gender",)).groupBy("feature").agg(
-        F.count(F.when(F.col("gender") == "M", 1)).alias("m"), F.count(F.when(F.col("gender") == "W", 1)).alias("w")
-    )
+    by_value = name_values(labelled, *[F.count(F.when(F.col("gender") == g, 1)).alias(c) for g, c in (("M", "m"), ("W", "w"))])
+    counts = name_features(by_value).groupBy("feature").agg(F.sum("m").alias("m"), F.sum("w").alias("w"))
     counts = cut_lineage(counts)
     vocab = max(counts.count(), 1)
     llr = F.log((F.col("m") + alpha) / F.lit(n_m + alpha * vocab)) - F.log((F.col("w") + alpha) / F.lit(n_w + alpha * vocab))
@@ -67,10 +73,14 @@ def train_gender_model(labelled: DataFrame, alpha: float = 1.0) -> tuple[DataFra
 
 
 def predict_gender(rows: DataFrame, model: DataFrame, prior: float) -> DataFrame:
-    scores = name_features(rows).join(broadcast_if_small(model), "feature").groupBy("Id").agg(F.sum("llr").alias("s"))
-    out = rows.select("Id").join(scores, "Id", "left")
-    score = F.coalesce(F.col("s"), F.lit(0.0)) + F.lit(prior)
-    return out.select("Id", F.when(score >= 0, "M").otherwise("W").alias("predicted_gender"))
+    scores = name_features(name_values(rows)).join(broadcast_if_small(model), "feature")
+    scores = cut_lineage(scores.groupBy("part", "value").agg(F.sum("llr").alias("s")))
+    score = F.lit(prior)
+    for c in NAME_PARTS:
+        part = scores.where(F.col("part") == c).select(F.col("value").alias(c), F.col("s").alias(f"_{c}"))
+        rows = rows.join(broadcast_if_small(part), c, "left")
+        score = score + F.coalesce(f"_{c}", F.lit(0.0))
+    return rows.select("Id", F.when(score >= 0, "M").otherwise("W").alias("predicted_gender"))
 
 
 def build_infer_missing_gender(staff: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFrame, float]:

@@ -82,3 +82,15 @@ def test_feminine_surname_model_heldout_accuracy(spark, sf001):
     rows = preds.collect()
     assert rows and all(r.wsurname for r in rows)
     assert len({r.msurname for r in rows}) == len(rows)
+
+
+def test_gender_scores_are_worked_out_once_a_value(spark):
+    # Made-up staff: many namesakes, and one without a name.
+    people = [(i, *("M", "Иванов", "Иван")) if i % 2 else (i, *("W", "Иванова", "Анна")) for i in range(100)] + [(100, None, None, None)]
+    staff = spark.createDataFrame(people, "Id long, gender string, surname string, name string").withColumn("patronymic", F.lit(None).cast("string"))
+    assert models.name_values(staff).count() == 4
+    model, prior = models.train_gender_model(staff.where("gender is not null"))
+    known = {r.feature: r.llr for r in model.collect()}
+    assert len(known) == 16 and prior == 0
+    got = {r.Id: r.predicted_gender for r in models.predict_gender(staff, model, prior).collect()}
+    assert got == {i: gender or "M" for i, gender, *_ in people}
