@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kadry.llm import line_dedup, near_duplicates, packing, quality_rules, toxicity
-from kadry.session import work_folder
+from kadry.session import shuffles_removed, work_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +57,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed sequences of the documents in ``sf_dir``."""
     docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), work_folder(spark, "corpus_pipeline")
     for place, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{place}")
+        rows = stage(spark, docs, sf_dir)
+        with shuffles_removed(spark):
+            rows.write.parquet(f"{folder}/{place}")
         docs = spark.read.parquet(f"{folder}/{place}")
     return docs
